@@ -118,3 +118,8 @@ def full_name(last: Column, first: Column, patronymic: Column) -> Column:
 def full_name_strict(last: Column, first: Column, patronymic: Column) -> Column:
     """Parts joined by single blanks; null as soon as any part is null."""
     return F.concat(last, F.lit(" "), first, F.lit(" "), patronymic)
+
+
+def open_end() -> Column:
+    """The open end of a version as a TIMESTAMP_NTZ literal."""
+    return F.lit(OPEN_END).cast("timestamp_ntz")

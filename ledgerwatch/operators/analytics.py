@@ -8,13 +8,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
-from ..functions.columns import OPEN_END, bound_text, epoch_seconds, full_name, full_name_strict
+from ..functions.columns import bound_text, open_end, epoch_seconds, full_name, full_name_strict
 from . import history as H
 from .rules import PROBE_TYPES, PROBE_WINDOW, REPORT_COLUMNS, tx_at_terminals
 from .sequence import previous_row, recent_predecessors
 from ..plans.warehouse import Warehouse
 
-_OPEN = F.lit(OPEN_END).cast("timestamp_ntz")
 
 
 def filter_success(fact: DataFrame) -> DataFrame:
@@ -151,7 +150,7 @@ def ownership_changes(cards: DataFrame, accounts: DataFrame) -> DataFrame:
 def dim_chain(wh: Warehouse) -> DataFrame:
     """Current owner of every live card, from the open 'N' versions."""
     def current(h: DataFrame) -> DataFrame:
-        return h.filter((F.col("effective_to") == _OPEN) & (F.col("deleted_flg") == "N"))
+        return h.filter((F.col("effective_to") == open_end()) & (F.col("deleted_flg") == "N"))
 
     c = current(wh.cards).select("card_num", "account_num")
     a = current(wh.accounts).select(F.col("account_num").alias("_a"), "client")

@@ -25,7 +25,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
-from ..functions.columns import OPEN_END, bound_text, delivery_date, minus_seconds
+from ..functions.columns import bound_text, delivery_date, minus_seconds, open_end
 from .watermark import pull_order, stamp, staged_rows, watermark_chain
 
 
@@ -51,7 +51,6 @@ CLIENTS = HistorySpec(
 )
 TERMINALS = HistorySpec("terminals", "terminal_id", ("terminal_type", "terminal_city", "terminal_address"))
 
-_OPEN = F.lit(OPEN_END).cast("timestamp_ntz")
 
 
 # ---------------------------------------------------------------- source rows
@@ -221,7 +220,7 @@ def _close_versions(versions: DataFrame, spec: HistorySpec) -> DataFrame:
         "out",
         lambda e, i: F.struct(
             e["frm"].alias("effective_from"),
-            F.coalesce(minus_seconds(F.get(F.col("out"), i + 1)["frm"]), _OPEN).alias("effective_to"),
+            F.coalesce(minus_seconds(F.get(F.col("out"), i + 1)["frm"]), open_end()).alias("effective_to"),
             e["flag"].alias("deleted_flg"),
             e["v"].alias("v"),
         ),
@@ -274,7 +273,7 @@ def merge_step(hist: DataFrame, staged: DataFrame, live: DataFrame, run_at: Colu
     """
     k = spec.key
     v_cols = F.struct(*spec.tracked)
-    is_open = F.col("effective_to") == _OPEN
+    is_open = F.col("effective_to") == open_end()
     if observed:
         is_open = is_open & (F.col("deleted_flg") == "N")
     open_v = hist.filter(is_open).select(
@@ -298,25 +297,25 @@ def merge_step(hist: DataFrame, staged: DataFrame, live: DataFrame, run_at: Colu
     o_from, o_v, o_flag, s_v = F.col("o_from"), F.col("o_v"), F.col("o_flag"), F.col("s_v")
     has_o, has_s = o_from.isNotNull(), F.col("first_from").isNotNull()
     changed = has_o & has_s & ~o_v.eqNullSafe(s_v)
-    keep = F.array(ver(o_from, _OPEN, o_flag, o_v))
+    keep = F.array(ver(o_from, open_end(), o_flag, o_v))
     gone = has_o & (o_flag == "N") & ~has_s & F.col("live").isNull()
     if not observed:
         c = F.when(F.col("stamp") > o_from, F.col("stamp")).otherwise(run_at)
         out = (
-            F.when(~has_o & has_s, F.array(ver(F.col("first_from"), _OPEN, "N", s_v)))
-            .when((o_flag == "N") & changed, F.array(ver(o_from, minus_seconds(c), "N", o_v), ver(c, _OPEN, "N", s_v)))
-            .when((o_flag == "Y") & has_s, F.array(ver(o_from, minus_seconds(c), "Y", o_v), ver(c, _OPEN, "N", s_v)))
-            .when(gone, F.array(ver(o_from, minus_seconds(run_at), "N", o_v), ver(run_at, _OPEN, "Y", o_v)))
+            F.when(~has_o & has_s, F.array(ver(F.col("first_from"), open_end(), "N", s_v)))
+            .when((o_flag == "N") & changed, F.array(ver(o_from, minus_seconds(c), "N", o_v), ver(c, open_end(), "N", s_v)))
+            .when((o_flag == "Y") & has_s, F.array(ver(o_from, minus_seconds(c), "Y", o_v), ver(c, open_end(), "N", s_v)))
+            .when(gone, F.array(ver(o_from, minus_seconds(run_at), "N", o_v), ver(run_at, open_end(), "Y", o_v)))
             .when(has_o, keep)
         )
     else:
         upd = F.col("update_dt")
         out = (
-            F.when(~has_o & has_s & F.col("known").isNull(), F.array(ver(F.col("first_from"), _OPEN, "N", s_v)))
+            F.when(~has_o & has_s & F.col("known").isNull(), F.array(ver(F.col("first_from"), open_end(), "N", s_v)))
             .when(changed & upd.isNotNull(),
-                  F.array(ver(o_from, minus_seconds(upd), "N", o_v), ver(F.col("first_from"), _OPEN, "N", s_v)))
+                  F.array(ver(o_from, minus_seconds(upd), "N", o_v), ver(F.col("first_from"), open_end(), "N", s_v)))
             .when(changed, F.array(ver(o_from, F.lit(None).cast("timestamp_ntz"), "N", o_v)))
-            .when(gone, F.array(ver(o_from, minus_seconds(run_at), "N", o_v), ver(run_at, _OPEN, "Y", o_v)))
+            .when(gone, F.array(ver(o_from, minus_seconds(run_at), "N", o_v), ver(run_at, open_end(), "Y", o_v)))
             .when(has_o, keep)
         )
     new_rows = j.select(k, F.inline(F.coalesce(out.cast(f"array<{row_t}>"), F.array().cast(f"array<{row_t}>"))))
@@ -367,7 +366,7 @@ def integrity_problems(hist: DataFrame, spec: HistorySpec) -> DataFrame:
         F.max(F.coalesce("inverted", F.lit(False))).alias("inverted"),
         F.max(F.coalesce("overlap", F.lit(False))).alias("overlap"),
         F.max(F.coalesce("gap", F.lit(False))).alias("gap"),
-        (F.sum(F.when(F.col("effective_to") == _OPEN, 1).otherwise(0)) > 1).alias("open_twice"),
+        (F.sum(F.when(F.col("effective_to") == open_end(), 1).otherwise(0)) > 1).alias("open_twice"),
     )
     problems = F.filter(
         F.array(*[F.when(F.col(p), F.lit(p)) for p in ("inverted", "overlap", "gap", "open_twice")]),

@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
-from ..functions.columns import delivery_date
+from ..functions.columns import delivery_date, open_end
 from ..operators import analytics as A
 from ..operators import facts
 from ..operators import history as H
@@ -198,7 +198,7 @@ def scd2_delete(spark, folder):
     run_at = F.lit(pulls[1]).cast("timestamp_ntz")
     hist1 = H.rebuild_cdc(_first_pulls(_inputs(spark, folder).clients, 1), H.CLIENTS)
     live2 = rows.filter(F.col("pulled_at") == run_at).select("client_id").distinct()
-    gone = hist1.filter((F.col("deleted_flg") == "N") & (F.col("effective_to") == H._OPEN)).join(
+    gone = hist1.filter((F.col("deleted_flg") == "N") & (F.col("effective_to") == open_end())).join(
         live2, "client_id", "left_anti")
     closed = gone.withColumn("effective_to", run_at - F.expr("INTERVAL 1 SECOND"))
     marker = gone.withColumn("effective_from", run_at).withColumn("deleted_flg", F.lit("Y"))
