@@ -37,13 +37,8 @@ def _grp(c: Column, pattern: str, i: int) -> Column:
 def parse_strict_ts(text: Column) -> Column:
     """`yyyy-MM-dd HH:mm:ss` (blanks around ignored) to TIMESTAMP_NTZ, else null."""
     t = F.trim(text)
-    return F.when(
-        t.rlike(_STRICT_TS),
-        F.try_make_timestamp_ntz(
-            _grp(t, _STRICT_TS, 1), _grp(t, _STRICT_TS, 2), _grp(t, _STRICT_TS, 3),
-            _grp(t, _STRICT_TS, 4), _grp(t, _STRICT_TS, 5), _grp(t, _STRICT_TS, 6),
-        ),
-    )
+    # the pattern fixes the layout; the cast (no time zone) rejects impossible dates
+    return F.when(t.rlike(_STRICT_TS), t.try_cast("timestamp_ntz"))
 
 
 def parse_dotted_ts(text: Column) -> Column:

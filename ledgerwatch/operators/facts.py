@@ -97,29 +97,27 @@ def load_transactions(tx: DataFrame) -> DataFrame:
     that file count once, keeping the smallest amount; later files change
     nothing.  One aggregation on trans_id (partial aggregation map-side).
     """
-    first = F.min(F.struct("delivery_date", "amt", *_VALUES)).alias("r")
+    return _first_per_id(good_rows(tx))
+
+
+def _first_per_id(good: DataFrame) -> DataFrame:
+    """One row per trans_id: earliest delivery, then smallest amount.
+
+    `row_number() == 1` lets Spark cut each group to its first row before the
+    shuffle (a per-partition group limit), so repeated ids cost no more than
+    one row each on the wire.
+    """
+    w = Window.partitionBy("trans_id").orderBy("delivery_date", "amt", *_VALUES)
     return (
-        good_rows(tx)
-        .groupBy("trans_id")
-        .agg(first)
-        .select(
-            "trans_id", "r.trans_date", "r.card_num", "r.oper_type", "r.amt",
-            "r.oper_result", "r.terminal", F.col("r.delivery_date").alias("load_date"),
-        )
+        good.withColumn("_rn", F.row_number().over(w))
+        .filter(F.col("_rn") == 1)
+        .select(*FACT_COLUMNS[:-1], F.col("delivery_date").alias("load_date"))
     )
 
 
 def insert_new_transactions(batch_good: DataFrame, fact_ids: DataFrame) -> DataFrame:
     """Rows of one delivery to append: ids unseen in the fact, one per id (smallest amount)."""
-    one = (
-        batch_good.groupBy("trans_id")
-        .agg(F.min(F.struct("delivery_date", "amt", *_VALUES)).alias("r"))
-        .select(
-            "trans_id", "r.trans_date", "r.card_num", "r.oper_type", "r.amt",
-            "r.oper_result", "r.terminal", F.col("r.delivery_date").alias("load_date"),
-        )
-    )
-    return one.join(fact_ids.select("trans_id"), "trans_id", "left_anti")
+    return _first_per_id(batch_good).join(fact_ids.select("trans_id"), "trans_id", "left_anti")
 
 
 def load_transactions_observed(tx: DataFrame) -> DataFrame:

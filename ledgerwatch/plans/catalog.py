@@ -243,6 +243,11 @@ def _final(spark, folder):
     return build_warehouse(_inputs(spark, folder))
 
 
+def _stored(spark, folder):
+    """The final warehouse, computed once (for jobs that read its tables several times)."""
+    return build_warehouse(_inputs(spark, folder)).materialized()
+
+
 def history_as_of(spark, folder):
     return A.history_as_of(_final(spark, folder).clients, H.CLIENTS, EXAMPLE_INSTANT)
 
@@ -352,22 +357,23 @@ def rule4_amount_probe_observed(spark, folder):
 
 
 def fraud_report_observed(spark, folder):
-    return R.fraud_report_observed(_final(spark, folder))
+    return R.fraud_report_observed(_stored(spark, folder))
 
 
 def report_backfill(spark, folder):
-    return R.fraud_report(_final(spark, folder))
+    return R.fraud_report(_stored(spark, folder))
 
 
 def fraud_report(spark, folder):
     """Report of one day on the warehouse as loaded up to that day."""
     wh = build_warehouse(_inputs(spark, folder), as_of=EXAMPLE_DAY)
-    return R.fraud_report(wh.with_days(spark.createDataFrame([(EXAMPLE_DAY,)], "report_dt date")))
+    wh = wh.with_days(spark.createDataFrame([(EXAMPLE_DAY,)], "report_dt date")).materialized()
+    return R.fraud_report(wh)
 
 
 def fraud_report_described(spark, folder):
     inp = _inputs(spark, folder)
-    return A.describe_events(R.fraud_report(build_warehouse(inp)), inp.fraud_types)
+    return A.describe_events(R.fraud_report(build_warehouse(inp).materialized()), inp.fraud_types)
 
 
 def report_day_counts(spark, folder):
@@ -379,7 +385,7 @@ def fraud_events_per_client(spark, folder):
 
 
 def report_spec_observed_diff(spark, folder):
-    wh = _final(spark, folder)
+    wh = _stored(spark, folder)
     diff = A.set_difference(R.fraud_report(wh), R.fraud_report_observed(wh), "spec_only", "observed_only")
     return diff.select("side", *R.REPORT_COLUMNS)
 
@@ -433,7 +439,7 @@ def report_append(spark, folder):
     later = days[days.index(EXAMPLE_DAY) + 1] if EXAMPLE_DAY in days and days[-1] != EXAMPLE_DAY else EXAMPLE_DAY
     for d in (EXAMPLE_DAY, later, EXAMPLE_DAY):
         wh = build_warehouse(inp, as_of=d).with_days(spark.createDataFrame([(d,)], "report_dt date"))
-        write_report(R.fraud_report(wh), path)
+        write_report(R.fraud_report(wh.materialized()), path)
     return spark.read.parquet(path).select(*R.REPORT_COLUMNS)
 
 

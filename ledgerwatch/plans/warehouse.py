@@ -8,6 +8,7 @@ and the four type-2 histories, each rebuilt from all runs at once.
 from __future__ import annotations
 
 import datetime as dt
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame
@@ -16,9 +17,11 @@ from pyspark.sql import functions as F
 from ..functions.columns import delivery_date, delivery_kind
 from ..operators import facts
 from ..operators import history as H
+from ..sources.session import new_store_path
 from ..sources.tables import Inputs
 
 KINDS = ("transactions", "terminals", "passport_blacklist")
+TABLE_NAMES = ("fact", "blacklist", "terminals", "cards", "accounts", "clients", "days")
 
 
 @dataclass(frozen=True)
@@ -34,6 +37,21 @@ class Warehouse:
     def with_days(self, days: DataFrame) -> "Warehouse":
         return replace(self, days=days)
 
+    def materialized(self) -> "Warehouse":
+        """The same warehouse with every table computed once and written as Parquet
+        under the shared checkpoint folder, so that jobs reading a table several
+        times (the four rules share the histories) do not derive it again."""
+        spark = self.fact.sparkSession
+        root = new_store_path(spark, "warehouse")
+
+        def write(name: str) -> None:
+            getattr(self, name).write.parquet(f"{root}/{name}")
+
+        # the tables are independent: submit their jobs together
+        with ThreadPoolExecutor(max_workers=len(TABLE_NAMES)) as pool:
+            list(pool.map(write, TABLE_NAMES))
+        return Warehouse(**{name: spark.read.parquet(f"{root}/{name}") for name in TABLE_NAMES})
+
 
 def delivered_files(inputs: Inputs) -> DataFrame:
     """Distinct delivered file names with their kind and delivery date."""
