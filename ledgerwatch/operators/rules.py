@@ -50,19 +50,44 @@ def _clients(wh: Warehouse, alive_only: bool = True) -> DataFrame:
     )
 
 
+def owner_timeline(wh: Warehouse) -> DataFrame:
+    """Per card, the periods during which one (card, account, client) version triple is valid.
+
+    Card, account and client versions (deleted_flg 'N') are joined on their keys
+    where their validity periods overlap; each result row holds the
+    intersection [own_from, own_to].  Versions of one key never overlap, so an
+    instant falls in at most one period of a card.  Built from the dimensions
+    alone, so the operations need a single join (on card_num) to find their owner.
+    """
+    c = _cards(wh)
+    a = _accounts(wh)
+    k = _clients(wh)
+    ca = c.join(a, (F.col("account_num") == F.col("_a_acc"))
+                & (F.col("_c_from") <= F.col("_a_to")) & (F.col("_a_from") <= F.col("_c_to")))
+    lo = F.greatest("_c_from", "_a_from")
+    hi = F.least("_c_to", "_a_to")
+    cak = ca.join(k, (F.col("client") == F.col("client_id")) & (lo <= F.col("_l_to")) & (F.col("_l_from") <= hi))
+    return cak.select(
+        F.col("_c_card").alias("_o_card"), "account_num", "valid_to", "client", "client_id", "last_name",
+        "first_name", "patronymic", "passport_num", "passport_valid_to", "phone",
+        F.greatest("_c_from", "_a_from", "_l_from").alias("_o_from"),
+        F.least("_c_to", "_a_to", "_l_to").alias("_o_to"),
+    )
+
+
 def card_owner(ops: DataFrame, wh: Warehouse, ts: str = "trans_date") -> DataFrame:
     """Card, account and client versions valid at `ts` with deleted_flg 'N'.
 
-    Equi-joins on the key with the validity range as a residual condition; a
-    hot card's rows are split by AQE's skew-join handling.  Adds account_num,
-    valid_to, client_id, passport_num, passport_valid_to, fio, phone, and the
-    name parts.
+    One equi-join on card_num with the validity range as a residual condition
+    against the owner timeline; a hot card's rows are split by AQE's skew-join
+    handling, and a small timeline is broadcast by AQE at run time.  Adds
+    account_num, valid_to, client_id, passport_num, passport_valid_to, fio,
+    phone, and the name parts.
     """
     t = F.col(ts)
-    j = ops.join(_cards(wh), (F.col("card_num") == F.col("_c_card")) & _between(t, "_c_from", "_c_to"))
-    j = j.join(_accounts(wh), (F.col("account_num") == F.col("_a_acc")) & _between(t, "_a_from", "_a_to"))
-    j = j.join(_clients(wh), (F.col("client") == F.col("client_id")) & _between(t, "_l_from", "_l_to"))
-    return j.drop("_c_card", "_c_from", "_c_to", "_a_acc", "_a_from", "_a_to", "_l_from", "_l_to").withColumn(
+    j = ops.join(owner_timeline(wh),
+                 (F.col("card_num") == F.col("_o_card")) & (F.col("_o_from") <= t) & (t <= F.col("_o_to")))
+    return j.drop("_o_card", "_o_from", "_o_to").withColumn(
         "fio", full_name(F.col("last_name"), F.col("first_name"), F.col("patronymic"))
     )
 
