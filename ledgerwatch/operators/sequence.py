@@ -35,9 +35,12 @@ def recent_predecessors(df: DataFrame, keys: Sequence[str], ts: str, tie: str, h
     it is true, ties at ts included.
     """
     sec = epoch_seconds(F.col(ts))
-    base = df.withColumn("_sec", sec).withColumn("_b", F.floor(sec / horizon_s))
-    both = base.withColumn("_own", F.lit(True)).unionByName(
-        base.withColumn("_b", F.col("_b") + 1).withColumn("_own", F.lit(False))
+    base = df.withColumn("_sec", sec).withColumn("_b0", F.floor(sec / horizon_s))
+    # each row in its own bucket and, as context, in the next one (one pass over the input)
+    both = (
+        base.withColumn("_b", F.explode(F.array(F.col("_b0"), F.col("_b0") + 1)))
+        .withColumn("_own", F.col("_b") == F.col("_b0"))
+        .drop("_b0")
     )
     part = [*keys, "_b"]
     w = Window.partitionBy(*part).orderBy(ts, tie)
