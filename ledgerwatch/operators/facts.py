@@ -122,15 +122,24 @@ def insert_new_transactions(batch_good: DataFrame, fact_ids: DataFrame) -> DataF
 
 def load_transactions_observed(tx: DataFrame) -> DataFrame:
     """Fact as the original job loads it: every good row of an id's first file is inserted."""
-    w = Window.partitionBy("trans_id")
+    good = good_rows(tx)
     return (
-        good_rows(tx)
-        .withColumn("_first", F.min("delivery_date").over(w))
+        good.join(_first_delivery(good, "trans_id"), "trans_id")
         .filter(F.col("delivery_date") == F.col("_first"))
         .select(*FACT_COLUMNS[:-1], F.col("delivery_date").alias("load_date"))
     )
 
 
+def _first_delivery(rows: DataFrame, key: str) -> DataFrame:
+    """Earliest delivery date per key, aggregated map-side before the shuffle.
+
+    Joined back to the rows instead of a window on the key, so that a key
+    delivered very many times is split by adaptive skew-join handling rather
+    than sorted in one task.
+    """
+    return rows.groupBy(key).agg(F.min("delivery_date").alias("_first"))
+
+
 def blacklist_rows(blacklist: DataFrame) -> DataFrame:
     return blacklist.select(
         "passport_num", "entry_dt", delivery_date(F.col("file_name")).alias("delivery_date"), "file_name",
@@ -161,10 +170,9 @@ def insert_new_passports(batch: DataFrame, fact: DataFrame) -> DataFrame:
 
 def load_blacklist_observed(blacklist: DataFrame) -> DataFrame:
     """Blacklist as the original job loads it: every row of the inserting file is kept."""
-    w = Window.partitionBy("passport_num")
+    rows = blacklist_rows(blacklist)
     return (
-        blacklist_rows(blacklist)
-        .withColumn("_first", F.min("delivery_date").over(w))
+        rows.join(_first_delivery(rows, "passport_num"), "passport_num")
         .filter(F.col("delivery_date") == F.col("_first"))
         .select("passport_num", "entry_dt", F.col("delivery_date").alias("load_date"))
     )
@@ -173,15 +181,19 @@ def load_blacklist_observed(blacklist: DataFrame) -> DataFrame:
 def delivery_quality_counts(tx: DataFrame) -> DataFrame:
     """Per transaction file: rows, rejected, good, inserted, repeated, known."""
     v = validated(tx)
-    w = Window.partitionBy("trans_id")
-    good = v.filter(F.col("reason").isNull())
-    marked = good.withColumn("_first", F.min("delivery_date").over(w)).withColumn(
-        "_n", F.row_number().over(Window.partitionBy("trans_id", "file_name").orderBy("amt"))
-    )
+    # copies of an id within one file collapse to one counted row map-side, so
+    # an id delivered very many times costs one row per file after the shuffle
+    copies = (
+        v.filter(F.col("reason").isNull())
+        .groupBy("trans_id", "file_name", "delivery_date")
+        .agg(F.count(F.lit(1)).alias("_n"))
+    )
+    marked = copies.withColumn("_first", F.min("delivery_date").over(Window.partitionBy("trans_id")))
+    first_file = F.col("delivery_date") == F.col("_first")
     per_good = marked.groupBy("file_name").agg(
-        F.sum(F.when((F.col("delivery_date") == F.col("_first")) & (F.col("_n") == 1), 1).otherwise(0)).alias("inserted"),
-        F.sum(F.when((F.col("delivery_date") == F.col("_first")) & (F.col("_n") > 1), 1).otherwise(0)).alias("repeated"),
-        F.sum(F.when(F.col("delivery_date") > F.col("_first"), 1).otherwise(0)).alias("known"),
+        F.sum(F.when(first_file, 1).otherwise(0)).alias("inserted"),
+        F.sum(F.when(first_file, F.col("_n") - 1).otherwise(0)).alias("repeated"),
+        F.sum(F.when(F.col("delivery_date") > F.col("_first"), F.col("_n")).otherwise(0)).alias("known"),
     )
     per_file = v.groupBy("file_name").agg(
         F.count(F.lit(1)).alias("rows"),

@@ -266,7 +266,6 @@ class DailyJob:
         new = facts.insert_new_transactions(v.filter(F.col("reason").isNull()).drop("reason"), fact)
         (
             new.withColumn("trans_day", F.to_date("trans_date"))
-            .repartition("trans_day")
             .write.mode("errorifexists")
             .partitionBy("trans_day")
             .parquet(self.store.path("facts", "transactions", f"run={run_id}"))

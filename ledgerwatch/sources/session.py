@@ -14,11 +14,15 @@ log = logging.getLogger(__name__)
 def work_root(spark: SparkSession) -> str:
     """The shared folder named by `spark.checkpoint.dir`.
 
-    On a cluster this setting names storage every executor can reach.  Only when
-    it is unset (a local session, as in tests) is a fresh local folder taken.
+    On a cluster this setting names storage every executor can reach, and it
+    must be set: a folder local to the driver machine would not survive the
+    loss of an executor.  Only a local session (as in tests) with the setting
+    unset takes a fresh local folder.
     """
     root = spark.conf.get("spark.checkpoint.dir", None)
     if not root:
+        if not spark.sparkContext.master.startswith("local"):
+            raise ValueError("set spark.checkpoint.dir to a folder shared by the whole cluster")
         root = tempfile.mkdtemp(prefix="ledgerwatch-")
         log.warning("spark.checkpoint.dir is unset; using %s", root)
         spark.conf.set("spark.checkpoint.dir", root)
