@@ -103,13 +103,14 @@ def card_owner_any_version(ops: DataFrame, wh: Warehouse, ts: str = "trans_date"
     )
 
 
-def report_rows(df: DataFrame, event_type: str, ts: str = "trans_date") -> DataFrame:
+def report_rows(df: DataFrame, event_type: str | Column, ts: str = "trans_date") -> DataFrame:
+    kind = F.lit(event_type) if isinstance(event_type, str) else event_type
     return df.select(
         F.col(ts).alias("event_dt"),
         F.col("passport_num").alias("passport"),
         "fio",
         "phone",
-        F.lit(event_type).alias("event_type"),
+        kind.alias("event_type"),
         "report_dt",
     ).distinct()
 
@@ -145,21 +146,48 @@ def _listed(wh: Warehouse) -> DataFrame:
 
 # ------------------------------------------------------------------ spec rules
 
-def rule1_passport(wh: Warehouse, blacklist_as_of: bool = False) -> DataFrame:
-    """Operations under an expired passport or one on the blacklist ('1')."""
+def _owned_ops(wh: Warehouse) -> DataFrame:
+    """Operations of the report days with their owner and the owner's blacklist entry.
+
+    The blacklist holds one row per passport, so the left join adds no rows.
+    """
     ops = card_owner(in_report_days(wh.fact, wh), wh)
-    j = ops.join(_listed(wh), F.col("passport_num") == F.col("_bl_pass"), "left")
+    return ops.join(_listed(wh), F.col("passport_num") == F.col("_bl_pass"), "left")
+
+
+def _passport_hit(blacklist_as_of: bool = False) -> Column:
     listed = F.col("_bl_pass").isNotNull()
     if blacklist_as_of:
         listed = listed & (F.col("_bl_dt") <= F.to_date("trans_date"))
-    hit = (F.col("passport_valid_to") < F.col("report_dt")) | listed
-    return report_rows(j.filter(F.coalesce(hit, F.lit(False))), "1")
+    return F.coalesce((F.col("passport_valid_to") < F.col("report_dt")) | listed, F.lit(False))
+
+
+def _contract_hit() -> Column:
+    return F.coalesce(F.col("valid_to") < F.col("report_dt"), F.lit(False))
+
+
+def rule1_passport(wh: Warehouse, blacklist_as_of: bool = False) -> DataFrame:
+    """Operations under an expired passport or one on the blacklist ('1')."""
+    return report_rows(_owned_ops(wh).filter(_passport_hit(blacklist_as_of)), "1")
 
 
 def rule2_contract(wh: Warehouse) -> DataFrame:
     """Operations under an account whose contract has ended ('2')."""
     ops = card_owner(in_report_days(wh.fact, wh), wh)
-    return report_rows(ops.filter(F.col("valid_to") < F.col("report_dt")), "2")
+    return report_rows(ops.filter(_contract_hit()), "2")
+
+
+def owner_rules(wh: Warehouse) -> DataFrame:
+    """Rules 1 and 2 judged on one join of the operations to their owners.
+
+    Both rules look at the same enriched operations, so the report shuffles the
+    fact to the owner timeline once and emits a row per rule that holds.
+    """
+    kinds = F.filter(
+        F.array(F.when(_passport_hit(), F.lit("1")), F.when(_contract_hit(), F.lit("2"))),
+        lambda k: k.isNotNull(),
+    )
+    return report_rows(_owned_ops(wh).withColumn("_kind", F.explode(kinds)), F.col("_kind"))
 
 
 def tx_at_terminals(wh: Warehouse) -> DataFrame:
@@ -213,8 +241,7 @@ def rule4_amount_probe(wh: Warehouse) -> DataFrame:
 def fraud_report(wh: Warehouse) -> DataFrame:
     """Union of the four rules for the warehouse's report days, repeated rows removed."""
     return (
-        rule1_passport(wh)
-        .unionByName(rule2_contract(wh))
+        owner_rules(wh)
         .unionByName(rule3_two_cities(wh))
         .unionByName(rule4_amount_probe(wh))
         .distinct()

@@ -93,6 +93,23 @@ def test_rules_1_and_2_and_name_without_patronymic(spark):
     assert {r["fio"] for r in obs} == {None}
 
 
+@pytest.mark.parametrize(
+    "valid_to,passport_to,listed",
+    [
+        (dt.date(2026, 2, 1), dt.date(2026, 2, 28), ()),          # both rules
+        (dt.date(2026, 2, 1), dt.date(2030, 1, 1), ()),           # contract only
+        (dt.date(2030, 1, 1), dt.date(2030, 1, 1), ("1111 222222",)),  # blacklist only
+        (dt.date(2030, 1, 1), None, ()),                          # unknown passport end: neither
+    ],
+)
+def test_one_owner_join_equals_rules_1_and_2(spark, valid_to, passport_to, listed):
+    ops = [(T(2026, 3, 1, 0, 0), "c1", "PAYMENT", "10", "SUCCESS", "A1"),
+           (T(2026, 3, 2, 8, 0), "c2", "WITHDRAW", "20", "REJECT", "A2")]
+    wh = _wh(spark, ops, valid_to=valid_to, passport_to=passport_to, listed=listed)
+    want = sorted(map(tuple, R.rule1_passport(wh).unionByName(R.rule2_contract(wh)).collect()))
+    assert sorted(map(tuple, R.owner_rules(wh).collect())) == want
+
+
 def test_blacklisted_passport(spark):
     ops = [(T(2026, 3, 1, 10, 0), "c1", "PAYMENT", "10", "SUCCESS", "A1")]
     assert len(R.rule1_passport(_wh(spark, ops, listed=["1111 222222"])).collect()) == 1
