@@ -30,7 +30,7 @@ from dataclasses import dataclass, field
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ..functions.columns import WATERMARK_SEED, delivery_date
+from ..functions.columns import WATERMARK_SEED, delivery_date, delivery_kind
 from ..operators import facts
 from ..operators import history as H
 from ..operators.rules import fraud_report
@@ -152,6 +152,8 @@ class DailyJob:
         self.steps = tuple(steps)
         self._rows = {s.name: H.SOURCE_ROWS[s.name](getattr(inputs, s.name)) for s in CDC}
         self._term_like = H.terminal_rows(inputs.terminals)
+        self._files: dict[dt.date, dict[str, list[str]]] | None = None
+        self._pulls: dict[str, dict[dt.date, list[dt.datetime]]] = {}
 
     # ------------------------------------------------------------------ state
     def warehouse(self, m: Manifest, day: dt.date) -> Warehouse:
@@ -167,20 +169,36 @@ class DailyJob:
         )
 
     def files_of(self, day: dt.date) -> dict[str, list[str]]:
-        """Delivered files of one day by kind (a few names, read from the inputs)."""
-        out: dict[str, list[str]] = {k: [] for k in KINDS}
-        for df in (self.inputs.tx, self.inputs.terminals, self.inputs.blacklist):
+        """Delivered files of one day by kind.
+
+        The calendar of all delivered file names (one row per file, not per
+        delivered row) is listed once per job and kept on the driver.
+        """
+        if self._files is None:
             names = (
-                df.select("file_name").filter(delivery_date(F.col("file_name")) == F.lit(day)).distinct().collect()
+                self.inputs.tx.select("file_name")
+                .unionByName(self.inputs.terminals.select("file_name"))
+                .unionByName(self.inputs.blacklist.select("file_name"))
+                .distinct()
+                .select("file_name", delivery_date(F.col("file_name")).alias("d"), delivery_kind(F.col("file_name")).alias("kind"))
+                .collect()
             )
+            self._files = {}
             for r in names:
-                kind = r["file_name"].rsplit("_", 1)[0].rsplit("/", 1)[-1]
-                out.setdefault(kind, []).append(r["file_name"])
+                self._files.setdefault(r["d"], {}).setdefault(r["kind"], []).append(r["file_name"])
+        out: dict[str, list[str]] = {k: [] for k in KINDS}
+        for kind, files in self._files.get(day, {}).items():
+            out[kind] = sorted(files)
         return out
 
     def pulls_of(self, name: str, day: dt.date) -> list[dt.datetime]:
-        rows = self._rows[name].filter(F.to_date("pulled_at") == F.lit(day)).select("pulled_at").distinct().collect()
-        return sorted(r["pulled_at"] for r in rows)
+        """Pull times of one source on one day (its distinct pull times, listed once per job)."""
+        if name not in self._pulls:
+            by_day: dict[dt.date, list[dt.datetime]] = {}
+            for r in self._rows[name].select("pulled_at").distinct().collect():
+                by_day.setdefault(r["pulled_at"].date(), []).append(r["pulled_at"])
+            self._pulls[name] = by_day
+        return sorted(self._pulls[name].get(day, []))
 
     # ------------------------------------------------------------------ a day
     def run_day(self, day: dt.date, stop_after: str | None = None) -> bool:
@@ -264,6 +282,8 @@ class DailyJob:
         ).write.mode("errorifexists").parquet(self.store.path("quarantine", f"run={run_id}"))
         fact = self.store.fact(m, FACT_SCHEMA)
         new = facts.insert_new_transactions(v.filter(F.col("reason").isNull()).drop("reason"), fact)
+        # written as the anti-join leaves it: spread by operation id over the
+        # shuffle partitions, so a day holding most of the batch is not one task
         (
             new.withColumn("trans_day", F.to_date("trans_date"))
             .write.mode("errorifexists")
