@@ -2,10 +2,13 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerwatch.llm import substring_dedup, suffix_dedup
+from ledgerwatch.llm import bpe, chat, decontamination, quality_rules, substring_dedup, suffix_dedup, warc
+from ledgerwatch.sources.session import new_store_path
 
 
 def table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -23,3 +26,43 @@ def suffix_dedup_digest(spark: SparkSession, folder: str) -> DataFrame:
     kept = suffix_dedup.without_repeats(table(spark, folder, "documents"))
     return kept.select("doc_id", "n_bytes", "n_removed", F.size("runs").cast("long").alias("n_spans"),
                        F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def benchmark_leaks(spark: SparkSession, folder: str) -> DataFrame:
+    """Documents that contain a benchmark item, with the item and the share of it they hold."""
+    return decontamination.contained_items(table(spark, folder, "documents"), table(spark, folder, "benchmark"))
+
+
+def warc_digest(spark: SparkSession, folder: str) -> DataFrame:
+    """All pages written as WARC archives and read back: payload size and digest, and what revisits refer to."""
+    path = new_store_path(spark, "archives")
+    warc.write_pages(table(spark, folder, "pages"), path)
+    page = lambda name: F.regexp_extract(name, "^<urn:page:(-?[0-9]+)>$", 1).try_cast("long")
+    told = F.substring_index("payload_digest", ":", -1)
+    return warc.read(spark, path).select(
+        page("record_id").alias("page_id"), F.coalesce(F.octet_length("payload").cast("long"), "payload_bytes").alias("payload_bytes"),
+        F.coalesce(warc.base32_sha1(F.col("payload")), told).alias("payload_digest"), "record_type",
+        page("refers_to").alias("refers_to"))
+
+
+def quality_verdicts(spark: SparkSession, folder: str) -> DataFrame:
+    """Counts and verdict of the line-first quality rules for every document."""
+    return quality_rules.cleaned(table(spark, folder, "documents")).drop("clean_text")
+
+
+def bpe_digest(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document encoded and decoded: number of tokens, digests of the ids and of the decoded text."""
+    vocabulary = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
+    docs = table(spark, folder, "documents").select("doc_id", "text")
+    back = bpe.decoded(bpe.encoded(docs, vocabulary).drop("text"), vocabulary)
+    return back.select("doc_id", (F.octet_length("ids") / 4).cast("long").alias("n_tokens"),
+                       F.sha2("ids", 256).alias("ids_sha256"), F.sha2("decoded", 256).alias("decoded_sha256"))
+
+
+def chat_digest(conversations: DataFrame) -> DataFrame:
+    """Conversations formatted for training and read back: digests of their turns and of the text under the loss mask."""
+    lines = F.transform("turns", lambda t: F.concat(t["role"], F.lit("\n"), t["text"], F.lit("\n")))
+    return chat.parsed(chat.formatted(conversations)).select(
+        "conv_id", F.size("turns").cast("long").alias("n_turns"), F.sha2(F.array_join(lines, ""), 256).alias("turns_sha256"),
+        F.length("learned").cast("long").alias("loss_chars"), F.sha2("learned", 256).alias("loss_sha256"),
+        F.length("formatted").cast("long").alias("formatted_chars"))

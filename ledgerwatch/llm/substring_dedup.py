@@ -17,7 +17,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ledgerwatch.llm.windows import block_rows, merged, window_rows, with_keys, word_values
+from ledgerwatch.llm.text import with_keys
+from ledgerwatch.llm.windows import block_rows, merged, window_rows, word_values
 from ledgerwatch.sources.session import stored
 
 #: Words in a passage that counts as repeated, and in the gram that files it.

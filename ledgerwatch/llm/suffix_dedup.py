@@ -20,7 +20,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ledgerwatch.llm.windows import block_rows, byte_values, merged, window_rows, with_keys
+from ledgerwatch.llm.text import with_keys
+from ledgerwatch.llm.windows import block_rows, byte_values, merged, window_rows
 from ledgerwatch.sources.session import stored
 
 #: Bytes in a run that counts as repeated, and in the gram that files it.

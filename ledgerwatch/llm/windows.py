@@ -22,7 +22,6 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 #: Multiplier of the polynomial hash; odd, so that it has an inverse.
 BASE = 0x9E3779B97F4A7C15
@@ -152,16 +151,6 @@ def merged(start: np.ndarray, end: np.ndarray) -> list[tuple[int, int]]:
 BLOCK_SCHEMA = "anchor long, block long, doc long, mark int, start int, count int"
 
 
-def with_keys(docs: DataFrame) -> DataFrame:
-    """doc_id and text with the keys that later joins go by.
-
-    `doc` is the doc_id, or the largest long for a missing one; `mark` is a hash
-    of the text and tells rows of one doc_id apart.
-    """
-    return docs.select("doc_id", F.coalesce("doc_id", F.lit(2**63 - 1)).alias("doc"), F.hash("text").alias("mark"),
-                       F.coalesce("text", F.lit("")).alias("text"))
-
-
 def block_rows(keyed: DataFrame, values: Callable[[bytes], np.ndarray], length: int, gram: int) -> DataFrame:
     """One row per block of every document (see `blocks_of`)."""
 
