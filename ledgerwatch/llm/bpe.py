@@ -17,6 +17,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import regex
 from pyspark.sql import DataFrame
 from pyspark.sql.types import BinaryType, StringType, StructField, StructType
@@ -149,7 +150,7 @@ class Encoder:
 def pieces(values: pa.Array) -> Iterator[pa.Array]:
     """Neighbouring texts of up to PIECE bytes together; a longer text comes alone."""
     start = size = 0
-    for k, n in enumerate(pa.compute.binary_length(values).to_pylist()):
+    for k, n in enumerate(pc.binary_length(values).to_pylist()):
         if k > start and size + (n or 0) > PIECE:
             yield values.slice(start, k - start)
             start, size = k, 0
