@@ -17,14 +17,14 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 import regex
 from pyspark.sql import DataFrame
 from pyspark.sql.types import BinaryType, StringType, StructField, StructType
 
-#: Chunks that a worker remembers, and bytes of text that it handles at once.
-MOST_CHUNKS = 500_000
-PIECE = 4_000_000
+from ledgerwatch.llm.batches import by_text
+
+#: Chunks that a worker remembers.
+MOST_CHUNKS = 200_000
 NONE = np.iinfo(np.int64).max
 
 
@@ -147,17 +147,6 @@ class Encoder:
             yield self.flat[np.repeat(shift, size) + np.arange(size.sum())]
 
 
-def pieces(values: pa.Array) -> Iterator[pa.Array]:
-    """Neighbouring texts of up to PIECE bytes together; a longer text comes alone."""
-    start = size = 0
-    for k, n in enumerate(pc.binary_length(values).to_pylist()):
-        if k > start and size + (n or 0) > PIECE:
-            yield values.slice(start, k - start)
-            start, size = k, 0
-        size += n or 0
-    yield values.slice(start)
-
-
 def encoded(docs: DataFrame, vocabulary: str) -> DataFrame:
     """The documents with column `ids`: the token ids of `text`, as little-endian unsigned 32-bit integers.
 
@@ -171,9 +160,8 @@ def encoded(docs: DataFrame, vocabulary: str) -> DataFrame:
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = Encoder(shared.value)
-        for batch in batches:
-            found = [ids.astype("<u4").tobytes() for part in pieces(batch["text"])
-                     for ids in encoder.encode([t or "" for t in part.to_pylist()])]
+        for batch in by_text(batches):
+            found = [ids.astype("<u4").tobytes() for ids in encoder.encode([t or "" for t in batch["text"].to_pylist()])]
             yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(found, pa.binary())],
                                              names=[*batch.schema.names, "ids"])
 
@@ -188,7 +176,7 @@ def decoded(encoded_docs: DataFrame, vocabulary: str) -> DataFrame:
 
     def decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         name = shared.value.__getitem__
-        for batch in batches:
+        for batch in by_text(batches, "ids"):
             texts = [b" ".join(map(name, np.frombuffer(x or b"", dtype="<u4").tolist())).decode() for x in batch["ids"].to_pylist()]
             yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(texts, pa.string())],
                                              names=[*batch.schema.names, "decoded"])

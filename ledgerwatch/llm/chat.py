@@ -20,12 +20,12 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from ledgerwatch.llm.batches import sliced
+
 OPEN, MIDDLE, CLOSE = b"<|im_start|>", b"<|im_sep|>", b"<|im_end|>"
 #: What follows `<` or `[` in the control strings of this template and of other common ones.
 CONTROL = r"\|im_start\|>|\|im_sep\|>|\|im_end\|>|\|endoftext\|>|/?s>|/?INST\]|</?SYS>>"
 LEARNED_ROLE = "assistant"
-#: Bytes of text assembled in one buffer; a longer conversation comes alone.
-PIECE = 4_000_000
 
 
 def escaped(values: pa.Array) -> pa.Array:
@@ -81,15 +81,10 @@ def formatted(conversations: DataFrame) -> DataFrame:
             turns = batch["turns"]
             size = pc.fill_null(pc.binary_length(turns.flatten().field("text")), 0).to_numpy(zero_copy_only=False)
             last = np.cumsum(pc.list_value_length(turns).to_numpy(zero_copy_only=False))
-            reach = np.concatenate([[0], np.cumsum(size)])[last]
-            start = 0
-            while start < len(turns):
-                before = reach[start - 1] if start else 0
-                stop = max(start + 1, int(np.searchsorted(reach, before + PIECE, side="right")))
-                yield pa.RecordBatch.from_arrays(
-                    [batch["conv_id"].slice(start, stop - start), *assembled(turns.slice(start, stop - start))],
-                    names=["conv_id", "formatted", "loss"])
-                start = stop
+            reach = np.concatenate([[0], np.cumsum(size)])[np.concatenate([[0], last])]
+            for part in sliced(batch, np.diff(reach)):
+                yield pa.RecordBatch.from_arrays([part["conv_id"], *assembled(part["turns"])],
+                                                 names=["conv_id", "formatted", "loss"])
 
     return whole.mapInArrow(assemble, "conv_id long, formatted string, loss array<struct<start: int, stop: int>>")
 
