@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerwatch.llm import bpe, chat, decontamination, quality_rules, substring_dedup, suffix_dedup, warc
+from ledgerwatch.llm import bpe, chat, decontamination, html_text, quality_rules, substring_dedup, suffix_dedup, toxicity, warc
 from ledgerwatch.sources.session import new_store_path
 
 
@@ -45,6 +45,20 @@ def warc_digest(spark: SparkSession, folder: str) -> DataFrame:
         page("refers_to").alias("refers_to"))
 
 
+def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Toxicity of every document, learned from the labels of four fifths of them."""
+    docs = table(spark, folder, "documents").select("doc_id", "text")
+    scores = toxicity.scored(docs, toxicity.trained_on(docs, table(spark, folder, "labels")))
+    return scores.select("doc_id", toxicity.held_out(F.col("doc_id")).alias("held_out"), "score",
+                         (F.col("score") >= 0.5).cast("int").alias("predicted"))
+
+
+def page_texts(spark: SparkSession, folder: str) -> DataFrame:
+    """The main text of every page."""
+    pages = html_text.extracted(table(spark, folder, "pages").select("page_id", "url", "html"))
+    return pages.withColumn("n_chars", F.length("text").cast("long"))
+
+
 def quality_verdicts(spark: SparkSession, folder: str) -> DataFrame:
     """Counts and verdict of the line-first quality rules for every document."""
     return quality_rules.cleaned(table(spark, folder, "documents")).drop("clean_text")
