@@ -71,4 +71,4 @@ def without_benchmark(docs: DataFrame, benchmark: DataFrame, containment: float
     Rows go by doc_id; a row without one stays.
     """
     found = contained_items(docs, benchmark, containment).select("doc_id").distinct()
-    return docs.join(stored(found, "contaminated"), "doc_id", "left_anti")
+    return docs.join(stored(found, "contaminated"), "doc_id", "left_anti").select(docs.columns)

@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerwatch.llm import bpe, chat, decontamination, html_text, quality_rules, substring_dedup, suffix_dedup, toxicity, warc
+from ledgerwatch.llm import bpe, chat, decontamination, html_text, parity_join, quality_rules, substring_dedup, suffix_dedup, toxicity, warc
 from ledgerwatch.sources.session import new_store_path
 
 
@@ -33,6 +33,11 @@ def benchmark_leaks(spark: SparkSession, folder: str) -> DataFrame:
     return decontamination.contained_items(table(spark, folder, "documents"), table(spark, folder, "benchmark"))
 
 
+def near_duplicate_classes(spark: SparkSession, folder: str) -> DataFrame:
+    """Classes of documents that share 85 percent of their 4-word shingles, directly or through others."""
+    return parity_join.linked(table(spark, folder, "documents"), 4, 85).drop("set_id")
+
+
 def warc_digest(spark: SparkSession, folder: str) -> DataFrame:
     """All pages written as WARC archives and read back: payload size and digest, and what revisits refer to."""
     path = new_store_path(spark, "archives")

@@ -19,6 +19,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType, StructField, StructType
 
 from ledgerwatch.llm.text import with_keys
 from ledgerwatch.llm.windows import block_rows, byte_values, merged, window_rows
@@ -77,3 +78,32 @@ def without_repeats(docs: DataFrame, length: int = LENGTH, gram: int = GRAM) ->
     return (with_keys(docs).join(found, ["doc", "mark"], "left").select("doc_id", "text", "starts", "stops")
             .mapInArrow(cut, "doc_id long, n_bytes long, n_removed long, kept binary, "
                              "runs array<struct<start: long, stop: long>>"))
+
+
+def repeats_removed(docs: DataFrame, length: int = LENGTH, gram: int = GRAM) -> DataFrame:
+    """The documents with all their columns and the text that `without_repeats` leaves.
+
+    Bytes of a character that a removed run cuts go with it.  Every row stays, also one left empty.
+    """
+    found = repeated_runs(docs, length, gram).groupBy("doc", "mark").agg(
+        F.collect_list("start").alias("starts"), F.collect_list("stop").alias("stops"))
+    keys = with_keys(docs.select("doc_id", "text", F.struct("*").alias("row")), "row")
+    names = docs.columns
+
+    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            texts = []
+            for text, starts, stops in zip(batch["text"], batch["starts"], batch["stops"], strict=True):
+                if not starts.is_valid:
+                    texts.append(text.as_py())
+                    continue
+                raw = text.as_py().encode()
+                runs = merged(np.asarray(starts.values), np.asarray(stops.values))
+                edges = [0, *(x for run in runs for x in run), len(raw)]
+                texts.append("".join(raw[a:b].decode(errors="ignore") for a, b in zip(edges[::2], edges[1::2], strict=True)))
+            yield pa.RecordBatch.from_arrays([batch["row"], pa.array(texts, pa.string())], names=["row", "left"])
+
+    joined = keys.join(found, ["doc", "mark"], "left").select("row", "text", "starts", "stops")
+    schema = StructType([joined.schema["row"], StructField("left", StringType())])
+    return joined.mapInArrow(cut, schema).select(
+        *(F.col("left").alias(n) if n == "text" else F.col("row")[n].alias(n) for n in names))

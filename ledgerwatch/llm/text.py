@@ -11,14 +11,14 @@ from pyspark.sql import functions as F
 SPACE = r"\x20\x09-\x0D"
 
 
-def with_keys(docs: DataFrame) -> DataFrame:
-    """doc_id and text with the keys that later joins go by.
+def with_keys(docs: DataFrame, *more: str) -> DataFrame:
+    """doc_id, text and the columns `more`, with the keys that later joins go by.
 
     `doc` is the doc_id, or the largest long for a missing one; `mark` is a hash
     of the text and tells rows of one doc_id apart.
     """
     return docs.select("doc_id", F.coalesce("doc_id", F.lit(2**63 - 1)).alias("doc"), F.hash("text").alias("mark"),
-                       F.coalesce("text", F.lit("")).alias("text"))
+                       F.coalesce("text", F.lit("")).alias("text"), *more)
 
 
 def words(text: Column, gap: str = f"[{SPACE}]+") -> Column:
