@@ -33,7 +33,9 @@ from ledgerwatch.sources.session import stored
 SHINGLE = 5
 PERCENT = 80
 #: Ratio of the largest to the smallest set in a size band.
-BAND = 1.3
+BAND = 1.5
+#: Most document ids that are sent to every task to pick texts; beyond, texts are shuffled to them.
+MOST_SENT = 1_000_000
 #: Words of 64 bits in the sketch of single bits.
 BIT_WORDS = 8
 
@@ -110,17 +112,21 @@ def sets(docs: DataFrame, size: int) -> DataFrame:
 
 
 def keyed_sets(docs: DataFrame, size: int, percent: int) -> DataFrame:
-    """key and set_id, one row per segment key (see `segment_keys`) of each distinct set."""
+    """key and set_id, one row per segment key (see `segment_keys`) of each set; a task leaves out most copies."""
 
     def sketch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        seen: set[int] = set()
         for batch in by_text(batches):
-            found = [s for t in batch["text"].to_pylist() if len(s := shingle_set((t or "").encode(), size))]
-            yield pa.RecordBatch.from_arrays(
-                [pa.array(map(set_id, found), pa.int64()),
-                 pa.array([segment_keys(s, percent).view(np.int64) for s in found], pa.list_(pa.int64()))], names=["set_id", "keys"])
+            found = {set_id(s): s for t in batch["text"].to_pylist() if len(s := shingle_set((t or "").encode(), size))}
+            keys = {i: segment_keys(s, percent).view(np.int64) for i, s in found.items() if i not in seen}
+            if len(seen) > MOST_SENT:
+                seen.clear()
+            seen.update(keys)
+            if keys:
+                ids = np.repeat(np.fromiter(keys, dtype=np.int64), [len(k) for k in keys.values()])
+                yield pa.RecordBatch.from_arrays([pa.array(np.concatenate(list(keys.values()))), pa.array(ids)], names=["key", "set_id"])
 
-    every = docs.select("text").mapInArrow(sketch, "set_id long, keys array<long>")
-    return every.groupBy("set_id").agg(F.any_value("keys").alias("keys")).select(F.explode("keys").alias("key"), "set_id")
+    return docs.select("text").mapInArrow(sketch, "key long, set_id long")
 
 
 def spelled_sets(docs: DataFrame, wanted: DataFrame, size: int) -> DataFrame:
@@ -133,7 +139,8 @@ def spelled_sets(docs: DataFrame, wanted: DataFrame, size: int) -> DataFrame:
                                               pa.array([s.view(np.int64) for s in found], pa.list_(pa.int64()))],
                                              names=["set_id", "shingles"])
 
-    texts = docs.join(wanted.select("doc_id").distinct(), "doc_id", "left_semi")
+    ids = wanted.select("doc_id").distinct()
+    texts = docs.join(F.broadcast(ids) if wanted.count() <= MOST_SENT else ids, "doc_id", "left_semi")
     found = texts.select("text").mapInArrow(spell, "set_id long, shingles array<long>")
     return found.groupBy("set_id").agg(F.any_value("shingles").alias("shingles"))
 
@@ -180,8 +187,8 @@ def linked(docs: DataFrame, size: int = SHINGLE, percent: int = PERCENT) -> Data
         "distinct-sets")
     key = Window.partitionBy("key")
     shared = stored(keyed_sets(keyed, size, percent)
-                    .select("key", "set_id", F.count("*").over(key).alias("size"), F.min("set_id").over(key).alias("low"),
-                            F.max("set_id").over(key).alias("high")).where("size > 1"), "shared-segments")
+                    .select("key", "set_id", F.min("set_id").over(key).alias("low"), F.max("set_id").over(key).alias("high"))
+                    .where("low < high"), "shared-segments")
     ends = (shared.select("set_id", F.explode(F.array("low", "high")).alias("end")).where("set_id <> end")
             .select(F.least("set_id", "end").alias("a"), F.greatest("set_id", "end").alias("b")).distinct())
     near = ends.join(side(distinct, "a"), "a").join(side(distinct, "b"), "b").where(may_link(percent)).select("a", "b")
@@ -189,7 +196,7 @@ def linked(docs: DataFrame, size: int = SHINGLE, percent: int = PERCENT) -> Data
     found = stored(components(links), "components")
 
     group = F.coalesce("component", "set_id")
-    apart = (shared.where("size > 2").select("key", "set_id").join(found.withColumnRenamed("node", "set_id"), "set_id", "left")
+    apart = (shared.select("key", "set_id").distinct().join(found.withColumnRenamed("node", "set_id"), "set_id", "left")
              .select("key", "set_id", group.alias("component"))
              .select("*", (F.min("component").over(key) < F.max("component").over(key)).alias("open")).where("open")
              .join(distinct.drop("doc_id"), "set_id"))
