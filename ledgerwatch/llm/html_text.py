@@ -92,10 +92,10 @@ def train(pages: list[str]) -> dict[str, float]:
 
 
 def weight_of(weights: dict[str, float], what: str, kind: str) -> float:
-    """The learned weight; a word of an unknown kind counts 1, or -1 where names tell otherwise, a tag -0.1."""
+    """The learned weight; a word of an unknown kind counts 1, or -1 where names tell otherwise; a tag costs little."""
     if what == "text" and ASIDE.search(kind):
         return min(-1.0, weights.get(kind, -1.0))
-    return weights.get(kind, 1.0 if what == "text" else -3.0 if ASIDE.search(kind) else -0.1)
+    return weights.get(kind, 1.0 if what == "text" else -0.5 if ASIDE.search(kind) else -0.1)
 
 
 def main_text(page: str, weights: dict[str, float]) -> str:

@@ -40,7 +40,8 @@ def base32_sha1(data: Column) -> Column:
     return F.translate(F.upper(F.concat(*digits)), "0123456789ABCDEFGHIJKLMNOPQRSTUV", "ABCDEFGHIJKLMNOPQRSTUVWXYZ234567")
 
 
-def write_pages(pages: DataFrame, path: str, least_bytes: int = 0, date: str = "2000-01-01T00:00:00Z") -> None:
+def write_pages(pages: DataFrame, path: str, least_bytes: int = 0, date: str = "2000-01-01T00:00:00Z",
+                compression: str = "gzip") -> None:
     """Write a record per row of page_id, url, html to a new folder of archives.
 
     Of pages with equal html of at least `least_bytes` bytes, that with the largest
@@ -66,7 +67,7 @@ def write_pages(pages: DataFrame, path: str, least_bytes: int = 0, date: str = "
                                              F.concat(F.lit("WARC-Refers-To: "), urn(F.col("kept"))))),
         F.lit("Content-Type: application/http; msgtype=response"), F.concat(F.lit("Content-Length: "), F.octet_length("block")))
     (keyed.join(copies, "digest", "left").withColumns({"revisit": revisit, "http": http}).withColumn("block", block)
-     .select(F.concat(fields, F.lit(END), "block")).write.option("lineSep", END).text(path))
+     .select(F.concat(fields, F.lit(END), "block")).write.text(path, compression=compression, lineSep=END))
 
 
 def read(spark: SparkSession, path: str, schema: str = SCHEMA) -> DataFrame:
