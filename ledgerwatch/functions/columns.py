@@ -24,7 +24,7 @@ _STRICT_TS = r"^(\d{4})-(\d{2})-(\d{2}) (\d{2}):(\d{2}):(\d{2})$"
 # Older delivery form: 26.02.2026 07:12 (seconds are 0).
 _DOTTED_TS = r"^(\d{2})\.(\d{2})\.(\d{4}) (\d{2}):(\d{2})$"
 # Amount with a decimal comma: digits, then optionally a comma and 1-2 digits.
-_AMOUNT = r"^[0-9]+(,[0-9]{1,2})?$"
+_AMOUNT = r"\A[0-9]+(,[0-9]{1,2})?\z"
 # Delivery date in a file name: transactions_26022026.txt.
 _FILE_DATE = r"_(\d{8})\.[^._]*$"
 _FILE_KIND = r"^(?:.*/)?([^/]+)_\d{8}\.[^._]*$"
@@ -76,6 +76,11 @@ def delivery_kind(file_name: Column) -> Column:
     return F.regexp_extract(file_name, _FILE_KIND, 1)
 
 
+def moment(at: dt.datetime) -> Column:
+    """A time without zone as a literal, the same in every session time zone."""
+    return F.lit(at.isoformat(sep=" ")).cast("timestamp_ntz")
+
+
 def day_start(d: Column) -> Column:
     """Midnight of a date as TIMESTAMP_NTZ."""
     return d.cast("timestamp_ntz")
@@ -91,7 +96,7 @@ def plus_seconds(ts: Column, n: int = 1) -> Column:
 
 def epoch_seconds(ts: Column) -> Column:
     """Whole seconds since 1970-01-01 00:00:00 of a TIMESTAMP_NTZ, no time zone."""
-    return F.timestamp_diff("SECOND", F.lit(dt.datetime(1970, 1, 1)).cast("timestamp_ntz"), ts)
+    return F.timestamp_diff("SECOND", moment(dt.datetime(1970, 1, 1)), ts)
 
 
 def bound_text(ts: Column) -> Column:
@@ -99,11 +104,6 @@ def bound_text(ts: Column) -> Column:
     return F.date_format(ts, BOUND_FORMAT)
 
 
-def bound_ts(text: Column) -> Column:
-    """Validity bound text back to TIMESTAMP_NTZ."""
-    return parse_strict_ts(text)
-
-
 def full_name(last: Column, first: Column, patronymic: Column) -> Column:
     """Parts joined by single blanks, null parts skipped; null when all are null."""
     joined = F.concat_ws(" ", last, first, patronymic)
@@ -117,4 +117,4 @@ def full_name_strict(last: Column, first: Column, patronymic: Column) -> Column:
 
 def open_end() -> Column:
     """The open end of a version as a TIMESTAMP_NTZ literal."""
-    return F.lit(OPEN_END).cast("timestamp_ntz")
+    return moment(OPEN_END)

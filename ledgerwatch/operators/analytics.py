@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
-from ..functions.columns import bound_text, open_end, epoch_seconds, full_name, full_name_strict
+from ..functions.columns import bound_text, open_end, epoch_seconds, full_name, full_name_strict, moment
 from . import history as H
 from .rules import PROBE_TYPES, PROBE_WINDOW, REPORT_COLUMNS, tx_at_terminals
 from .sequence import previous_row, recent_predecessors
@@ -171,7 +171,7 @@ def fio_versions(clients: DataFrame) -> DataFrame:
 
 
 def history_as_of(hist: DataFrame, spec: H.HistorySpec, instant: dt.datetime) -> DataFrame:
-    return H.valid_at(hist, F.lit(instant).cast("timestamp_ntz")).select(*spec.columns)
+    return H.valid_at(hist, moment(instant)).select(*spec.columns)
 
 
 def expired_documents(accounts: DataFrame, clients: DataFrame) -> DataFrame:

@@ -19,7 +19,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
-from ..functions.columns import WATERMARK_SEED, plus_seconds
+from ..functions.columns import WATERMARK_SEED, moment, plus_seconds
 
 
 def stamp(update_first: bool = True) -> Column:
@@ -41,7 +41,7 @@ def pull_order(rows: DataFrame) -> DataFrame:
 
 def watermark_chain(rows: DataFrame, seed: Column | None = None) -> DataFrame:
     """Watermark before and after each pull: (pulled_at, wm_before, wm_after)."""
-    seed = seed if seed is not None else F.lit(WATERMARK_SEED).cast("timestamp_ntz")
+    seed = seed if seed is not None else moment(WATERMARK_SEED)
     per_pull = rows.groupBy("pulled_at").agg(
         F.max("update_dt").alias("u"),
         F.max(F.when(F.col("update_dt").isNull(), F.col("create_dt"))).alias("n"),
@@ -101,8 +101,3 @@ def watermark_history(rows: DataFrame, source: str) -> DataFrame:
     return seed.unionByName(
         chain.select(F.lit(source).alias("source"), "pulled_at", F.col("wm_after").alias("max_update_dt"))
     )
-
-
-def next_watermark(staged: DataFrame, old: Column) -> Column:
-    """Aggregate expression: new watermark of one staged pull, else the old one."""
-    return F.coalesce(F.max(offered_watermark()), old)

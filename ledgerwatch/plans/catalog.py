@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
-from ..functions.columns import delivery_date, open_end
+from ..functions.columns import delivery_date, moment, open_end
 from ..operators import analytics as A
 from ..operators import facts
 from ..operators import history as H
@@ -22,7 +22,7 @@ from ..operators import rules as R
 from ..operators.watermark import stamp, watermark_chain, watermark_history
 from ..sources.session import new_store_path
 from ..sources.tables import Inputs
-from .daily import BLACKLIST_SCHEMA, FACT_SCHEMA, DailyJob, StopRequested, WarehouseStore, report_days, write_report
+from .daily import BLACKLIST_SCHEMA, FACT_SCHEMA, DailyJob, Manifest, StopRequested, WarehouseStore, report_days
 from .warehouse import build_warehouse, complete_days, delivered_files
 
 # The single-day jobs report this delivery day, and the point-in-time view is
@@ -195,7 +195,7 @@ def scd2_delete(spark, folder):
     pulls = [r["pulled_at"] for r in rows.select("pulled_at").distinct().orderBy("pulled_at").collect()]
     if len(pulls) < 2:
         return H.as_text(H.empty_history(spark, H.CLIENTS, rows), H.CLIENTS)
-    run_at = F.lit(pulls[1]).cast("timestamp_ntz")
+    run_at = moment(pulls[1])
     hist1 = H.rebuild_cdc(_first_pulls(_inputs(spark, folder).clients, 1), H.CLIENTS)
     live2 = rows.filter(F.col("pulled_at") == run_at).select("client_id").distinct()
     gone = hist1.filter((F.col("deleted_flg") == "N") & (F.col("effective_to") == open_end())).join(
@@ -216,7 +216,7 @@ def scd2_merge_timestamped_observed(spark, folder):
     staged = H.stage_cdc(rows, H.CARDS, True, chain)
     hist = H.empty_history(spark, H.CARDS, rows)
     for (pulled_at,) in rows.select("pulled_at").distinct().orderBy("pulled_at").collect():
-        at = F.lit(pulled_at).cast("timestamp_ntz")
+        at = moment(pulled_at)
         hist = H.merge_step(
             hist, staged.filter(F.col("run_at") == at), rows.filter(F.col("pulled_at") == at), at, H.CARDS,
             observed=True,
@@ -395,7 +395,7 @@ def _job(spark, folder, steps=None, name="daily"):
     inp = _inputs(spark, folder)
     store = WarehouseStore(spark, new_store_path(spark, name))
     job = DailyJob(spark, inp, store) if steps is None else DailyJob(spark, inp, store, steps)
-    return job, store, report_days(inp)
+    return job, store, job.days()
 
 
 def daily_run(spark, folder):
@@ -434,13 +434,14 @@ def report_restatement(spark, folder):
 def report_append(spark, folder):
     """Reports of two days written to one store, the first day written twice."""
     inp = _inputs(spark, folder)
-    path = new_store_path(spark, "report-append")
+    store, state = WarehouseStore(spark, new_store_path(spark, "report-append")), Manifest(seq=1)
     days = report_days(inp)
     later = days[days.index(EXAMPLE_DAY) + 1] if EXAMPLE_DAY in days and days[-1] != EXAMPLE_DAY else EXAMPLE_DAY
     for d in (EXAMPLE_DAY, later, EXAMPLE_DAY):
         wh = build_warehouse(inp, as_of=d).with_days(spark.createDataFrame([(d,)], "report_dt date"))
-        write_report(R.fraud_report(wh.materialized()), path)
-    return spark.read.parquet(path).select(*R.REPORT_COLUMNS)
+        store.write_report(state, R.fraud_report(wh.materialized()), d)
+    store.commit(state)
+    return store.report().select(*R.REPORT_COLUMNS)
 
 
 def _load(spark, folder, step):

@@ -6,16 +6,17 @@ Store layout under one root folder (any Hadoop-compatible path):
     facts/blacklist/run=<id>/
     quarantine/run=<id>/                             refused delivery rows
     hist/<name>/run=<id>/                            full history snapshot per run
-    report/report_dt=<date>/                         replaced per day
+    report/run=<id>/                                 the report of one day
     manifests/seq=<n>/                               one committed state per day
 
 Nothing is read except through the latest manifest: facts are filtered to the
 runs it lists, histories come from the snapshot paths it names, watermarks
-from its values.  A run writes everything under its own run id and commits by
-writing the next manifest last; a run stopped before that leaves files no
-manifest names, so they are ignored and the day is simply run again.  Rerunning
-a committed day inserts nothing and rewrites only that day's report partition,
-computed on the state that day committed.
+from its values, and each day's report from the folder it names.  A run writes
+everything under its own run id and commits by writing the next manifest last; a
+run stopped before that leaves files no manifest names, so they are ignored and
+the day is simply run again.  Rerunning a committed day inserts nothing: it
+computes that day's report on the state that day committed and names the new
+report, also an empty one, in a further revision of the latest manifest.
 """
 
 from __future__ import annotations
@@ -27,10 +28,11 @@ import uuid
 from collections.abc import Iterable
 from dataclasses import dataclass, field
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.errors import AnalysisException
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ..functions.columns import WATERMARK_SEED, delivery_date, delivery_kind
+from ..functions.columns import WATERMARK_SEED, delivery_date, delivery_kind, moment
 from ..operators import facts
 from ..operators import history as H
 from ..operators.rules import fraud_report
@@ -42,7 +44,6 @@ log = logging.getLogger(__name__)
 
 CDC = (H.CARDS, H.ACCOUNTS, H.CLIENTS)
 STEPS = ("cards", "accounts", "clients", "transactions", "blacklist", "terminals", "report")
-_TS_FMT = "%Y-%m-%d %H:%M:%S"
 
 
 class StopRequested(RuntimeError):
@@ -52,6 +53,7 @@ class StopRequested(RuntimeError):
 @dataclass
 class Manifest:
     seq: int = 0
+    revision: int = 0
     days: list[str] = field(default_factory=list)
     watermarks: dict[str, str] = field(default_factory=dict)
     hist: dict[str, str] = field(default_factory=dict)
@@ -59,7 +61,9 @@ class Manifest:
     blacklist_runs: list[str] = field(default_factory=list)
     processed_files: list[str] = field(default_factory=list)
     processed_pulls: list[str] = field(default_factory=list)
-    day_states: dict[str, dict] = field(default_factory=dict)
+    reports: dict[str, str] = field(default_factory=dict)
+    #: The manifest that committed each day.
+    day_states: dict[str, int] = field(default_factory=dict)
 
     def to_json(self) -> str:
         return json.dumps(self.__dict__, sort_keys=True)
@@ -80,29 +84,37 @@ class WarehouseStore:
         return "/".join([self.root, *parts])
 
     # ------------------------------------------------------------ manifests
-    def manifest(self) -> Manifest:
+    def manifest(self, seq: int | None = None) -> Manifest:
+        """The latest manifest, or the latest revision of number `seq`; an empty one if none was committed."""
+        number = lambda name: F.get_json_object("value", f"$.{name}").cast("int")
         try:
-            rows = self.spark.read.text(self.path("manifests")).orderBy(F.desc("seq")).limit(1).collect()
-        except Exception:  # no manifest written yet
+            told = self.spark.read.text(self.path("manifests", "*")).select("value")
+        except AnalysisException as e:
+            if e.getCondition() != "PATH_NOT_FOUND":
+                raise
             return Manifest()
-        return Manifest.from_json(rows[0]["value"]) if rows else Manifest()
+        rows = told.where(F.lit(True) if seq is None else number("seq") == seq)
+        last = rows.orderBy(number("seq").desc(), number("revision").desc()).first()
+        return Manifest.from_json(last["value"]) if last else Manifest()
 
     def commit(self, m: Manifest) -> None:
         (
             self.spark.createDataFrame([(m.to_json(),)], "value string")
             .coalesce(1)
-            .write.mode("errorifexists")
+            .write.mode("append")  # an earlier commit may have stopped before it published its file
             .text(self.path("manifests", f"seq={m.seq}"))
         )
 
     # ------------------------------------------------------------ readers
-    def fact(self, m: Manifest, schema: str) -> DataFrame:
-        return self._runs(self.path("facts", "transactions"), m.fact_runs, schema, ", trans_day date")
+    def fact(self, m: Manifest, schema: str, since: dt.date | None = None, until: dt.date | None = None) -> DataFrame:
+        """Committed operations, of the days from `since` to `until` if given; other days are not read."""
+        return self._runs(self.path("facts", "transactions"), m.fact_runs, schema, ", trans_day date",
+                          *(F.col("trans_day") >= d for d in [since] if d), *(F.col("trans_day") <= d for d in [until] if d))
 
     def blacklist(self, m: Manifest, schema: str) -> DataFrame:
         return self._runs(self.path("facts", "blacklist"), m.blacklist_runs, schema, "")
 
-    def _runs(self, base: str, runs: list[str], schema: str, partitions: str) -> DataFrame:
+    def _runs(self, base: str, runs: list[str], schema: str, partitions: str, *tests: Column) -> DataFrame:
         """Rows of the committed runs only (a run may have written no rows)."""
         columns = self.spark.createDataFrame([], schema).columns
         if not runs:
@@ -112,6 +124,8 @@ class WarehouseStore:
             .option("basePath", base)
             .parquet(*[f"{base}/run={r}" for r in runs])
         )
+        for test in tests:
+            df = df.where(test)
         return df.select(*columns)
 
     def history(self, m: Manifest, spec: H.HistorySpec, like: DataFrame) -> DataFrame:
@@ -121,7 +135,15 @@ class WarehouseStore:
         return self.spark.read.parquet(p)
 
     def report(self) -> DataFrame:
-        return self.spark.read.parquet(self.path("report"))
+        """The committed reports of all days."""
+        paths = sorted(self.manifest().reports.values())
+        return self.spark.read.schema(REPORT_SCHEMA).parquet(*paths) if paths else self.spark.createDataFrame([], REPORT_SCHEMA)
+
+    def write_report(self, m: Manifest, report: DataFrame, day: dt.date) -> None:
+        """Write the report of a day to a folder of its own and name it in the manifest."""
+        path = self.path("report", f"run={day:%Y%m%d}-{uuid.uuid4().hex[:8]}")
+        report.write.mode("errorifexists").parquet(path)
+        m.reports = {**m.reports, day.isoformat(): path}
 
 
 FACT_SCHEMA = (
@@ -129,16 +151,7 @@ FACT_SCHEMA = (
     "amt decimal(18,2), oper_result string, terminal string, load_date date"
 )
 BLACKLIST_SCHEMA = "passport_num string, entry_dt date, load_date date"
-
-
-def write_report(report: DataFrame, path: str) -> None:
-    """Replace the report_dt partitions present in `report`, leave the others."""
-    (
-        report.write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy("report_dt")
-        .parquet(path)
-    )
+REPORT_SCHEMA = "event_dt timestamp_ntz, passport string, fio string, phone string, event_type string, report_dt date"
 
 
 class DailyJob:
@@ -159,7 +172,8 @@ class DailyJob:
     def warehouse(self, m: Manifest, day: dt.date) -> Warehouse:
         days = self.spark.createDataFrame([(day,)], "report_dt date")
         return Warehouse(
-            fact=self.store.fact(m, FACT_SCHEMA),
+            # no rule looks back further than an hour
+            fact=self.store.fact(m, FACT_SCHEMA, day - dt.timedelta(days=1), day),
             blacklist=self.store.blacklist(m, BLACKLIST_SCHEMA),
             terminals=self.store.history(m, H.TERMINALS, self._term_like),
             cards=self.store.history(m, H.CARDS, self._rows["cards"]),
@@ -200,6 +214,22 @@ class DailyJob:
             self._pulls[name] = by_day
         return sorted(self._pulls[name].get(day, []))
 
+    def kinds(self) -> list[str]:
+        """The kinds of file that the steps of this job need; a report needs all."""
+        return [k for k, step in zip(KINDS, ("transactions", "terminals", "blacklist"), strict=True)
+                if step in self.steps or "report" in self.steps]
+
+    def days(self) -> list[dt.date]:
+        """Days on which a file or pull that the steps take was delivered; those lacking one are skipped when run."""
+        self.files_of(dt.date.min)
+        found = {d for d, kinds in self._files.items() if d and set(kinds) & set(self.kinds())}
+        if not self.kinds():
+            for spec in CDC:
+                if spec.name in self.steps:
+                    self.pulls_of(spec.name, dt.date.min)
+                    found |= set(self._pulls[spec.name])
+        return sorted(found)
+
     # ------------------------------------------------------------------ a day
     def run_day(self, day: dt.date, stop_after: str | None = None) -> bool:
         """Load and report one delivery day; returns False when the day is skipped."""
@@ -208,18 +238,18 @@ class DailyJob:
         if key in m.days:
             log.info("day %s already committed; rewriting its report only", key)
             if "report" in self.steps:
-                state = Manifest(**m.day_states[key]) if key in m.day_states else m
-                self._report(state, day)
+                self._report(self.store.manifest(m.day_states[key]), day, m)
+                m.revision += 1
+                self.store.commit(m)
             return True
         files = self.files_of(day)
-        needs_files = any(s in self.steps for s in ("transactions", "blacklist", "terminals", "report"))
-        missing = [k for k in KINDS if not files.get(k)]
-        if needs_files and missing:
+        missing = [k for k in self.kinds() if not files.get(k)]
+        if missing:
             log.warning("day %s skipped: no %s file", key, ", ".join(missing))
             return False
         run_id = f"{day:%Y%m%d}-{uuid.uuid4().hex[:8]}"
         new = Manifest(**json.loads(m.to_json()))
-        new.seq = m.seq + 1
+        new.seq, new.revision = m.seq + 1, 0
 
         for spec in CDC:
             if spec.name in self.steps:
@@ -236,10 +266,12 @@ class DailyJob:
             raise StopRequested(f"stopped after the loads of {key}")
         new.days = sorted([*m.days, key])
         new.processed_files = sorted(set(m.processed_files) | {f for k in KINDS for f in files.get(k, [])})
-        snapshot = {k: v for k, v in json.loads(new.to_json()).items() if k != "day_states"}
-        new.day_states = {**m.day_states, key: snapshot}
+        new.day_states = {**m.day_states, key: new.seq}
+        self._check_histories(new)
         if "report" in self.steps:
-            self._report(new, day)
+            self._report(new, day, new)
+        if stop_after == "report":
+            raise StopRequested(f"stopped after the report of {key}")
         self.store.commit(new)
         return True
 
@@ -252,26 +284,23 @@ class DailyJob:
         rows = self._rows[spec.name]
         hist = self.store.history(m, spec, rows)
         for pulled_at in self.pulls_of(spec.name, day):
-            pts = f"{spec.name}@{pulled_at.strftime(_TS_FMT)}"
+            pts = f"{spec.name}@{pulled_at.isoformat()}"
             if pts in m.processed_pulls:
                 continue
-            wm = dt.datetime.strptime(m.watermarks.get(spec.name, WATERMARK_SEED.strftime(_TS_FMT)), _TS_FMT)
-            pull = rows.filter(F.col("pulled_at") == F.lit(pulled_at))
-            staged_rows = pull.filter(stamp() >= F.lit(wm))
+            wm = dt.datetime.fromisoformat(m.watermarks.get(spec.name, WATERMARK_SEED.isoformat()))
+            pull = rows.filter(F.col("pulled_at") == moment(pulled_at))
+            staged_rows = pull.filter(stamp() >= moment(wm))
             staged = staged_rows.groupBy(spec.key).agg(
                 F.max(F.struct(stamp().alias("stamp"), F.struct(*spec.tracked).alias("v"),
                                F.col("create_dt").alias("first_from"), "update_dt")).alias("r")
             ).select(spec.key, "r.v", "r.first_from", "r.stamp", "r.update_dt")
             new_wm = staged_rows.agg(F.max(offered_watermark())).first()[0]
-            merged = H.merge_step(hist, staged, pull.select(spec.key), F.lit(pulled_at).cast("timestamp_ntz"), spec)
+            merged = H.merge_step(hist, staged, pull.select(spec.key), moment(pulled_at), spec)
             path = self.store.path("hist", spec.name, f"run={run_id}-{pulled_at:%H%M%S}")
             merged.write.mode("errorifexists").parquet(path)
             hist = self.spark.read.parquet(path)
             m.hist[spec.name] = path
-            if new_wm is not None and new_wm > wm:
-                m.watermarks[spec.name] = new_wm.strftime(_TS_FMT)
-            else:
-                m.watermarks[spec.name] = wm.strftime(_TS_FMT)
+            m.watermarks[spec.name] = max(wm, new_wm or wm).isoformat()
             m.processed_pulls = sorted(set(m.processed_pulls) | {pts})
 
     def _load_transactions(self, m: Manifest, names: list[str], day: dt.date, run_id: str) -> None:
@@ -301,16 +330,24 @@ class DailyJob:
     def _load_terminals(self, m: Manifest, names: list[str], day: dt.date, run_id: str) -> None:
         rows = H.terminal_rows(self.inputs.terminals.filter(F.col("file_name").isin(*names)))
         hist = self.store.history(m, H.TERMINALS, self._term_like)
-        at = F.lit(dt.datetime.combine(day, dt.time())).cast("timestamp_ntz")
+        at = moment(dt.datetime.combine(day, dt.time()))
         staged = H.stage_snapshot(rows, H.TERMINALS).drop("run_at")
         merged = H.merge_step(hist, staged, rows.select(H.TERMINALS.key), at, H.TERMINALS)
         path = self.store.path("hist", H.TERMINALS.name, f"run={run_id}")
         merged.write.mode("errorifexists").parquet(path)
         m.hist[H.TERMINALS.name] = path
 
-    def _report(self, m: Manifest, day: dt.date) -> None:
-        rep = fraud_report(self.warehouse(m, day))
-        write_report(rep, self.store.path("report"))
+    def _check_histories(self, m: Manifest) -> None:
+        """Stop the run before it commits if a history has overlapping, gapped or inverted versions."""
+        for spec in (*CDC, H.TERMINALS):
+            if spec.name in self.steps and spec.name in m.hist:
+                problem = H.integrity_problems(self.spark.read.parquet(m.hist[spec.name]), spec).first()
+                if problem:
+                    raise ValueError(f"history {spec.name} is broken: {problem}")
+
+    def _report(self, state: Manifest, day: dt.date, into: Manifest) -> None:
+        """Report a day on a committed state and name the result in the manifest `into`."""
+        self.store.write_report(into, fraud_report(self.warehouse(state, day)), day)
 
 
 def report_days(inputs: Inputs) -> list[dt.date]:

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from dataclasses import replace
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -78,3 +80,32 @@ def test_missing_file_skips_the_day(spark, small):
     )
     job = DailyJob(spark, cut, WarehouseStore(spark, new_store_path(spark, "test-skip")))
     assert job.run_day(days[0]) is False
+
+
+def test_stop_after_the_report_leaves_no_report(spark, small, run):
+    inputs, store, _, days = run
+    other = WarehouseStore(spark, new_store_path(spark, "test-report-stop"))
+    job = DailyJob(spark, inputs, other)
+    with pytest.raises(StopRequested):
+        job.run_day(days[0], stop_after="report")
+    assert other.report().count() == 0
+    job.run_day(days[0])
+    assert _rows(other.report()) == _rows(store.report().where(F.col("report_dt") == days[0]))
+    # an empty report replaces the rows of its day
+    state = other.manifest()
+    other.write_report(state, other.report().limit(0), days[0])
+    state.revision += 1
+    other.commit(state)
+    assert other.report().count() == 0 and other.manifest().seq == 1
+
+
+def test_each_load_needs_its_own_deliveries_only(spark, small):
+    inputs = Inputs.read(spark, small)
+    gone = replace(inputs, terminals=inputs.terminals.limit(0), blacklist=inputs.blacklist.limit(0))
+    job = DailyJob(spark, gone, WarehouseStore(spark, new_store_path(spark, "test-own-files")), ("transactions",))
+    assert job.days() == report_days(inputs)
+    job.run(job.days()[:2])
+    assert len(job.store.manifest().days) == 2
+    pulls = replace(gone, tx=inputs.tx.limit(0))
+    job = DailyJob(spark, pulls, WarehouseStore(spark, new_store_path(spark, "test-pulls")), ("cards",))
+    assert len(job.days()) == inputs.cards.select(F.to_date("pulled_at")).distinct().count()
