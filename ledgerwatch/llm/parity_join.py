@@ -11,7 +11,8 @@ confirm it.
 Equal sets are one set from the start.  Sets that share a segment are first compared
 with the smallest and the largest of them, which joins large groups of near copies
 without making their pairs.  Only sets that are still apart are then compared with
-each other, by a second sketch of single bits, before their shingles are.
+each other.  A second sketch of single bits, as wide as the set is large, drops the
+pairs that only have a passage in common before any shingles are sent to be compared.
 """
 
 from __future__ import annotations
@@ -36,7 +37,7 @@ PERCENT = 80
 BAND = 1.5
 #: Most document ids that are sent to every task to pick texts; beyond, texts are shuffled to them.
 MOST_SENT = 1_000_000
-#: Words of 64 bits in the sketch of single bits.
+#: Fewest words of 64 bits in the sketch of single bits; its first fold has just as many.
 BIT_WORDS = 8
 
 
@@ -86,11 +87,23 @@ def segment_keys(shingles: np.ndarray, percent: int) -> np.ndarray:
 
 
 def parity_bits(shingles: np.ndarray) -> np.ndarray:
-    """Sketch in which each shingle flips one bit; its Hamming distance bounds the symmetric difference too."""
-    bits = np.bincount((shingles >> np.uint64(40)).astype(np.int64) % (64 * BIT_WORDS), minlength=64 * BIT_WORDS) % 2
+    """Sketch in which each shingle flips one bit; its Hamming distance bounds the symmetric difference too.
+
+    It has at least one bit per shingle, and a power of two of them: the XOR of its
+    halves is the sketch of half the width.
+    """
+    width = 64 * BIT_WORDS
+    while width < len(shingles):
+        width *= 2
+    bits = np.bincount((shingles >> np.uint64(32)).astype(np.int64) % width, minlength=width) % 2
     return np.packbits(bits.astype(np.uint8)).view(np.int64)
 
 
+def folded(sketch: np.ndarray) -> np.ndarray:
+    """The sketch at its smallest width."""
+    return np.bitwise_xor.reduce(sketch.reshape(-1, BIT_WORDS), axis=0)
+
+
 def set_id(shingles: np.ndarray) -> int:
     """One 64-bit hash of a whole set."""
     with np.errstate(over="ignore"):
@@ -98,17 +111,19 @@ def set_id(shingles: np.ndarray) -> int:
 
 
 def sets(docs: DataFrame, size: int) -> DataFrame:
-    """doc_id, n (shingles), set_id (null for an empty set) and bits of every document."""
+    """doc_id, n (shingles), set_id (null for an empty set), sketch and bits (its smallest fold) of every document."""
 
     def measure(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in by_text(batches):
             found = [shingle_set((t or "").encode(), size) for t in batch["text"].to_pylist()]
+            sketches = [parity_bits(s) for s in found]
             yield pa.RecordBatch.from_arrays(
                 [batch["doc_id"], pa.array([len(s) for s in found], pa.int64()),
                  pa.array([set_id(s) if len(s) else None for s in found], pa.int64()),
-                 pa.array([parity_bits(s) for s in found], pa.list_(pa.int64()))], names=["doc_id", "n", "set_id", "bits"])
+                 pa.array(sketches, pa.list_(pa.int64())), pa.array([folded(s) for s in sketches], pa.list_(pa.int64()))],
+                names=["doc_id", "n", "set_id", "sketch", "bits"])
 
-    return docs.select("doc_id", "text").mapInArrow(measure, "doc_id long, n long, set_id long, bits array<long>")
+    return docs.select("doc_id", "text").mapInArrow(measure, "doc_id long, n long, set_id long, sketch array<long>, bits array<long>")
 
 
 def keyed_sets(docs: DataFrame, size: int, percent: int) -> DataFrame:
@@ -145,21 +160,36 @@ def spelled_sets(docs: DataFrame, wanted: DataFrame, size: int) -> DataFrame:
     return found.groupBy("set_id").agg(F.any_value("shingles").alias("shingles"))
 
 
+def near_enough(apart: Column, percent: int) -> Column:
+    """Whether sets of a_n and b_n shingles that differ in `apart` of them at least may be similar enough."""
+    return (100 + percent) * apart <= (100 - percent) * (F.col("a_n") + F.col("b_n"))
+
+
 def may_link(percent: int) -> Column:
-    """Whether sizes and bit sketches of two sets (a_n, a_bits, b_n, b_bits) allow them to be similar enough."""
+    """Whether sizes and folded sketches of two sets (a_n, a_bits, b_n, b_bits) allow them to be similar enough."""
     apart = sum(F.bit_count(F.col("a_bits")[k].bitwiseXOR(F.col("b_bits")[k])) for k in range(BIT_WORDS))
-    return ((100 * F.least("a_n", "b_n") >= percent * F.greatest("a_n", "b_n"))
-            & ((100 + percent) * apart <= (100 - percent) * (F.col("a_n") + F.col("b_n"))))
+    return (100 * F.least("a_n", "b_n") >= percent * F.greatest("a_n", "b_n")) & near_enough(apart, percent)
+
+
+def sketches_allow(percent: int) -> Column:
+    """The same by whole sketches (a_n, a_sketch, b_n, b_sketch); one of double width is folded once."""
+    width = F.least(F.size("a_sketch"), F.size("b_sketch"))
+    fold = lambda s: F.when(F.size(s) == width, F.col(s)).otherwise(
+        F.zip_with(F.slice(s, 1, width), F.slice(s, width + 1, width), lambda x, y: x.bitwiseXOR(y)))
+    flipped = F.zip_with(fold("a_sketch"), fold("b_sketch"), lambda x, y: F.bit_count(x.bitwiseXOR(y)))
+    return ((F.greatest(F.size("a_sketch"), F.size("b_sketch")) > 2 * width)
+            | near_enough(F.aggregate(flipped, F.lit(0), lambda total, x: total + x), percent))
 
 
-def side(distinct: DataFrame, name: str) -> DataFrame:
-    """Columns set_id, n and bits under the name of one side of a pair."""
-    return distinct.select(F.col("set_id").alias(name), F.col("n").alias(f"{name}_n"), F.col("bits").alias(f"{name}_bits"))
+def side(distinct: DataFrame, name: str, sketch: str = "bits") -> DataFrame:
+    """Columns set_id, n and a sketch under the name of one side of a pair."""
+    return distinct.select(F.col("set_id").alias(name), F.col("n").alias(f"{name}_n"), F.col(sketch).alias(f"{name}_{sketch}"))
 
 
 def confirmed(pairs: DataFrame, distinct: DataFrame, docs: DataFrame, size: int, percent: int) -> DataFrame:
     """The pairs (a, b) of set_ids whose sets are similar enough, by their shingles."""
-    pairs = stored(pairs, "candidate-pairs")
+    pairs = stored(pairs.join(side(distinct, "a", "sketch"), "a").join(side(distinct, "b", "sketch"), "b")
+                   .where(sketches_allow(percent)).select("a", "b"), "candidate-pairs")
     wanted = stored(pairs.select(F.explode(F.array("a", "b")).alias("set_id")).distinct().join(distinct, "set_id")
                     .select("set_id", "doc_id"), "candidate-sets")
     spelled = stored(spelled_sets(docs, wanted, size), "candidate-shingles")
@@ -183,7 +213,7 @@ def linked(docs: DataFrame, size: int = SHINGLE, percent: int = PERCENT) -> Data
     keyed = docs.select(F.coalesce("doc_id", largest).alias("doc_id"), "text")
     measured = stored(sets(docs, size), "document-sets")
     distinct = stored(measured.where("set_id is not null").groupBy("set_id").agg(
-        F.min(F.coalesce("doc_id", largest)).alias("doc_id"), F.any_value("n").alias("n"), F.any_value("bits").alias("bits")),
+        F.min(F.coalesce("doc_id", largest)).alias("doc_id"), *(F.any_value(c).alias(c) for c in ("n", "sketch", "bits"))),
         "distinct-sets")
     key = Window.partitionBy("key")
     shared = stored(keyed_sets(keyed, size, percent)
@@ -199,7 +229,7 @@ def linked(docs: DataFrame, size: int = SHINGLE, percent: int = PERCENT) -> Data
     apart = (shared.select("key", "set_id").distinct().join(found.withColumnRenamed("node", "set_id"), "set_id", "left")
              .select("key", "set_id", group.alias("component"))
              .select("*", (F.min("component").over(key) < F.max("component").over(key)).alias("open")).where("open")
-             .join(distinct.drop("doc_id"), "set_id"))
+             .join(distinct.select("set_id", "n", "bits"), "set_id"))
     one = lambda name: apart.select("key", *(F.col(c).alias(f"{name}_{c}") for c in ("component", "n", "bits")), F.col("set_id").alias(name))
     rest = (one("a").join(one("b"), "key").where("a < b and a_component <> b_component").where(may_link(percent))
             .select("a", "b").distinct())
