@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ledgerwatch.llm.text import with_keys
-from ledgerwatch.llm.windows import block_rows, merged, window_rows, word_values
+from ledgerwatch.llm.windows import block_rows, merged, spread_join, window_rows, word_values
 from ledgerwatch.sources.session import stored
 
 #: Words in a passage that counts as repeated, and in the gram that files it.
@@ -37,16 +37,19 @@ def factors(docs: DataFrame, length: int = LENGTH, gram: int = GRAM) -> DataFram
     blocks = block_rows(keyed, word_values, length, gram)
     shared = blocks.groupBy("anchor").agg(F.count("*").alias("uses"), F.min("doc").alias("least"), F.max("doc").alias("most"))
     shared = shared.where("least < most").select("anchor", "uses")
-    known = stored(blocks.join(shared, "anchor"), "reference-blocks")
-    index = known.groupBy("anchor", "block").agg(F.count("*").alias("same"), F.min("doc").alias("source"))
-    looked_up = stored(known.join(index, ["anchor", "block"]), "looked-up-blocks")
+    known = stored(spread_join(blocks, shared, ["anchor"], "uses"), "reference-blocks")
+    index = known.groupBy("anchor", "block").agg(F.count("*").alias("same"), F.min("doc").alias("source")).where("same > 1")
+    looked_up = stored(spread_join(known, index, ["anchor", "block"], "same", "left").select(
+        "doc", "mark", "start", "count", "uses", F.coalesce("same", F.lit(1)).alias("same"),
+        F.coalesce("source", "doc").alias("source")), "looked-up-blocks")
     whole = looked_up.where("doc > source").select(
         "doc", "mark", "start", (F.col("start") + F.col("count") + length - 1).alias("stop"))
     edges = (looked_up.where("doc = source and uses > same").groupBy("doc", "mark")
              .agg(F.collect_list(F.struct("start", "count")).alias("blocks")))
     windows = stored(window_rows(keyed.join(edges, ["doc", "mark"]), word_values, length), "edge-windows")
-    sources = windows.groupBy("window").agg(F.min("doc").alias("source"), F.max("doc").alias("last")).where("source < last")
-    single = windows.join(sources, "window").where("doc > source").select(
+    sources = windows.groupBy("window").agg(
+        F.count("*").alias("uses"), F.min("doc").alias("source"), F.max("doc").alias("last")).where("source < last")
+    single = spread_join(windows, sources, ["window"], "uses").where("doc > source").select(
         "doc", "mark", "start", (F.col("start") + length).alias("stop"))
     return whole.unionByName(single)
 

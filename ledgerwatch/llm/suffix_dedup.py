@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
 from ledgerwatch.llm.text import with_keys
-from ledgerwatch.llm.windows import block_rows, byte_values, merged, window_rows
+from ledgerwatch.llm.windows import block_rows, byte_values, merged, spread_join, window_rows
 from ledgerwatch.sources.session import stored
 
 #: Bytes in a run that counts as repeated, and in the gram that files it.
@@ -35,18 +35,19 @@ def repeated_runs(docs: DataFrame, length: int = LENGTH, gram: int = GRAM) -> Da
     keyed = with_keys(docs)
     blocks = block_rows(keyed, byte_values, length, gram)
     buckets = blocks.groupBy("anchor").agg(F.count("*").alias("size")).where("size > 1")
-    first = stored(blocks.join(buckets, "anchor"), "first-digit")
+    first = stored(spread_join(blocks, buckets, ["anchor"], "size"), "first-digit")
     equal = first.groupBy("anchor", "block").agg(F.count("*").alias("same"),
-                                                 F.min(F.struct("doc", "mark", "start")).alias("one"))
-    second = stored(first.join(equal, ["anchor", "block"])
-                    .withColumn("told", F.col("one") == F.struct("doc", "mark", "start")).drop("one"), "second-digit")
+                                                 F.min(F.struct("doc", "mark", "start")).alias("one")).where("same > 1")
+    told = F.col("one").isNull() | (F.col("one") == F.struct("doc", "mark", "start"))
+    second = stored(spread_join(first, equal, ["anchor", "block"], "same", "left").select(
+        "doc", "mark", "start", "count", "size", F.coalesce("same", F.lit(1)).alias("same"), told.alias("told")), "second-digit")
     whole = second.where("same > 1").select(
         "doc", "mark", "start", (F.col("start") + F.col("count") + length - 1).alias("stop"))
     edges = (second.where("told and size > same").groupBy("doc", "mark")
              .agg(F.collect_list(F.struct("start", "count")).alias("blocks")))
     suffixes = stored(window_rows(keyed.join(edges, ["doc", "mark"]), byte_values, length), "edge-suffixes")
-    groups = suffixes.groupBy("window").agg(F.count("*").alias("size")).where("size > 1").select("window")
-    single = suffixes.join(groups, "window").select("doc", "mark", "start", (F.col("start") + length).alias("stop"))
+    groups = suffixes.groupBy("window").agg(F.count("*").alias("size")).where("size > 1")
+    single = spread_join(suffixes, groups, ["window"], "size").select("doc", "mark", "start", (F.col("start") + length).alias("stop"))
     return whole.unionByName(single)
 
 

@@ -22,12 +22,17 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from ledgerwatch.sources.session import stored
 
 #: Multiplier of the polynomial hash; odd, so that it has an inverse.
 BASE = 0x9E3779B97F4A7C15
 INVERSE = pow(BASE, -1, 1 << 64)
 #: Window starts handled at once; longer sequences go through in pieces.
 PIECE = 1 << 17
+#: A key with more than one in HOT of all rows is split over PARTS tasks; there are fewer than HOT such keys.
+HOT, PARTS = 1000, 64
 SPACES = np.zeros(256, dtype=bool)
 SPACES[[9, 10, 11, 12, 13, 32]] = True
 
@@ -172,6 +177,22 @@ def block_rows(keyed: DataFrame, values: Callable[[bytes], np.ndarray], length:
     return keyed.select("doc", "mark", "text").mapInArrow(blocks, BLOCK_SCHEMA)
 
 
+def spread_join(rows: DataFrame, counted: DataFrame, keys: list[str], uses: str, how: str = "inner") -> DataFrame:
+    """Join rows (with doc and start) to a table that has one row per key and, in column `uses`, how many rows hold it.
+
+    A passage that very many documents share would put all its rows into one task.
+    Rows of such keys are dealt over PARTS tasks, and the table's row is sent to each.
+    """
+    counted = stored(counted, "counted-keys")
+    total = counted.agg(F.sum(uses)).first()[0] or 0
+    hot = F.col(uses) * HOT > total
+    split = counted.where(hot).select(*keys, F.lit(PARTS).alias("parts"))
+    every = F.when(hot, F.sequence(F.lit(0), F.lit(PARTS - 1))).otherwise(F.array(F.lit(0)))
+    dealt = rows.join(F.broadcast(split), keys, "left").withColumn(
+        "part", F.coalesce(F.pmod(F.hash("doc", "start"), "parts"), F.lit(0)))
+    return dealt.join(counted.withColumn("part", F.explode(every)), [*keys, "part"], how).drop("part", "parts")
+
+
 def window_rows(with_blocks: DataFrame, values: Callable[[bytes], np.ndarray], length: int) -> DataFrame:
     """One row per window of the blocks listed in column `blocks` (start, count) beside each text."""
 
