@@ -111,19 +111,20 @@ def set_id(shingles: np.ndarray) -> int:
 
 
 def sets(docs: DataFrame, size: int) -> DataFrame:
-    """doc_id, n (shingles), set_id (null for an empty set), sketch and bits (its smallest fold) of every document."""
+    """doc_id, mark (hash of the text), n (shingles), set_id (null for an empty set), sketch and bits (its smallest fold)."""
 
     def measure(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in by_text(batches):
             found = [shingle_set((t or "").encode(), size) for t in batch["text"].to_pylist()]
             sketches = [parity_bits(s) for s in found]
             yield pa.RecordBatch.from_arrays(
-                [batch["doc_id"], pa.array([len(s) for s in found], pa.int64()),
+                [batch["doc_id"], batch["mark"], pa.array([len(s) for s in found], pa.int64()),
                  pa.array([set_id(s) if len(s) else None for s in found], pa.int64()),
                  pa.array(sketches, pa.list_(pa.int64())), pa.array([folded(s) for s in sketches], pa.list_(pa.int64()))],
-                names=["doc_id", "n", "set_id", "sketch", "bits"])
+                names=["doc_id", "mark", "n", "set_id", "sketch", "bits"])
 
-    return docs.select("doc_id", "text").mapInArrow(measure, "doc_id long, n long, set_id long, sketch array<long>, bits array<long>")
+    return docs.select("doc_id", F.xxhash64("text").alias("mark"), "text").mapInArrow(
+        measure, "doc_id long, mark long, n long, set_id long, sketch array<long>, bits array<long>")
 
 
 def keyed_sets(docs: DataFrame, size: int, percent: int) -> DataFrame:
@@ -209,6 +210,11 @@ def linked(docs: DataFrame, size: int = SHINGLE, percent: int = PERCENT) -> Data
     doc_id counts as the largest.  Repeated rows are one set.  Shingles and sets go
     by 64-bit hashes.  Other columns of `docs` are ignored.
     """
+    return row_classes(docs, size, percent).select("doc_id", "n_shingles", "set_id", "component_id")
+
+
+def row_classes(docs: DataFrame, size: int, percent: int) -> DataFrame:
+    """The columns of `linked`, with doc and mark, which tell rows apart, and the least of these in the class as `first`."""
     largest = F.lit(2**63 - 1)
     keyed = docs.select(F.coalesce("doc_id", largest).alias("doc_id"), "text")
     measured = stored(sets(docs, size), "document-sets")
@@ -238,16 +244,27 @@ def linked(docs: DataFrame, size: int = SHINGLE, percent: int = PERCENT) -> Data
         found = stored(components(links.unionByName(more)), "components")
 
     classes = measured.join(found.withColumnRenamed("node", "set_id"), "set_id", "left").select(
-        "doc_id", F.col("n").alias("n_shingles"), "set_id", group.alias("component"))
-    least = classes.where("component is not null").groupBy("component").agg(F.min("doc_id").alias("least"))
+        "doc_id", F.coalesce("doc_id", largest).alias("doc"), "mark", F.col("n").alias("n_shingles"), "set_id", group.alias("component"))
+    least = classes.where("component is not null").groupBy("component").agg(
+        F.min("doc_id").alias("least"), F.min(F.struct("doc", "mark")).alias("first"))
     return classes.join(least, "component", "left").select(
-        "doc_id", "n_shingles", "set_id", F.coalesce("least", "doc_id").alias("component_id"))
+        "doc_id", "doc", "mark", "n_shingles", "set_id", F.coalesce("least", "doc_id").alias("component_id"), "first")
 
 
 def one_of_each(docs: DataFrame, size: int = SHINGLE, percent: int = PERCENT) -> DataFrame:
-    """The documents, with all their columns, that have the smallest doc_id of their class (see `linked`).
+    """One row of each class (see `linked`), with all its columns: the one with the smallest doc_id.
 
-    Documents without words stay, as do rows without a doc_id; rows that share a doc_id stay or go together.
+    A missing doc_id counts as the largest.  Hashes of the text, then of the whole
+    row, decide between rows of one doc_id.  Rows without words all stay.
     """
-    copies = linked(docs, size, percent).where("set_id is not null and doc_id <> component_id").select("doc_id").distinct()
-    return docs.join(stored(copies, "near-copies"), "doc_id", "left_anti").select(docs.columns)
+    rows = row_classes(docs, size, percent).where("set_id is not null")
+    copies = stored(rows.groupBy("doc", "mark").agg(
+        F.any_value(F.col("first") == F.struct("doc", "mark")).alias("stays"), F.count("*").alias("same"))
+        .where("same > 1 or not stays").select("doc", "mark", "stays"), "near-copies")
+    keyed = docs.select(F.coalesce("doc_id", F.lit(2**63 - 1)).alias("doc"), F.xxhash64("text").alias("mark"), F.struct("*").alias("row"))
+    left = keyed.join(copies, ["doc", "mark"], "left_anti").select("row")
+    repeated = copies.where("stays")
+    if not repeated.isEmpty():
+        left = left.unionByName(keyed.join(repeated, ["doc", "mark"], "left_semi").groupBy("doc", "mark").agg(
+            F.min_by("row", F.xxhash64(F.to_json("row"))).alias("row")).select("row"))
+    return left.select("row.*")

@@ -8,7 +8,7 @@ from collections import Counter
 
 import pytest
 
-from ledgerwatch.llm import bpe, chat, components, decontamination, html_text, parity_join, quality_rules, toxicity, warc
+from ledgerwatch.llm import bpe, chat, components, decontamination, html_text, parity_join, quality_rules, suffix_dedup, toxicity, warc
 from ledgerwatch.llm.text import with_keys
 
 DOCS = "doc_id long, text string, words string, key long"
@@ -50,7 +50,18 @@ def test_one_document_of_each_class_stays(spark):
                                   (5, None, "", 1), (6, None, "", 1)], DOCS)
     left = parity_join.one_of_each(docs)
     assert left.columns == docs.columns
-    assert sorted(r.doc_id or 0 for r in left.collect()) == [0, 1, 5, 6]
+    assert sorted(r.doc_id or 0 for r in left.collect()) == [1, 5, 6]
+
+
+def test_one_row_stays_of_repeated_rows_and_rows_without_id(spark):
+    one, two, three, four = (" ".join(f"{c}{i}" for i in range(90)) for c in "abcd")
+    rows = [(1, one, "", 1), (1, one, "", 1), (1, two, "", 1), (None, three, "", 1), (None, three, "", 2), (None, four, "", 1),
+            (2, one, "", 1), (2, None, "", 1), (2, None, "", 1)]
+    left = parity_join.one_of_each(spark.createDataFrame(rows, DOCS))
+    found = Counter((r.doc_id, r.text) for r in left.collect())
+    assert found == {(1, one): 1, (1, two): 1, (None, three): 1, (None, four): 1, (2, None): 2}
+    texts = Counter(r.text or "" for r in suffix_dedup.repeats_removed(left).collect())
+    assert texts == {one: 1, two: 1, three: 1, four: 1, "": 2}
 
 
 def test_components_of_a_long_path_and_a_star(spark):
