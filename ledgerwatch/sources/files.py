@@ -74,7 +74,7 @@ def _sheet_rows(content: bytes, sheet: str) -> list[list[str | None]]:
             if s.get("name") == sheet:
                 rid = s.get(f"{{{_NS['r']}}}id")
         if rid is None:
-            return []
+            raise ValueError(f"no sheet '{sheet}'")
         target = targets[rid].lstrip("/")
         part = target if target.startswith("xl/") else posixpath.join("xl", target)
         shared: list[str] = []
@@ -102,9 +102,13 @@ def _sheet_rows(content: bytes, sheet: str) -> list[list[str | None]]:
     return rows
 
 
-def read_xlsx(spark: SparkSession, path: str, sheet: str, columns: Sequence[str]) -> DataFrame:
+def read_xlsx(spark: SparkSession, path: str, sheet: str, columns: Sequence[str], other_kinds: Sequence[str] = ()) -> DataFrame:
     """One sheet of every workbook under `path`: the header row names the columns
-    (checked against `columns`), each later row becomes one text row with `file_name`."""
+    (checked against `columns`), each later row becomes one text row with `file_name`.
+
+    A workbook without the sheet or without one of the columns stops the read with an
+    error that names the file; one that holds only the header has no rows.  Workbooks
+    whose names give one of `other_kinds` are other deliveries and are not read."""
     cols = list(columns)
     schema = ", ".join(f"`{c}` string" for c in [*cols, "file_name"])
 
@@ -112,17 +116,22 @@ def read_xlsx(spark: SparkSession, path: str, sheet: str, columns: Sequence[str]
         for b in batches:
             out = []
             for p, content in zip(b["path"], b["content"]):
-                rows = _sheet_rows(bytes(content), sheet)
-                if not rows:
-                    continue
-                header = [str(h).strip() if h is not None else "" for h in rows[0]]
-                index = [header.index(c) if c in header else None for c in cols]
+                try:
+                    rows = _sheet_rows(bytes(content), sheet)
+                except ValueError as e:
+                    raise ValueError(f"{p}: {e}") from e
+                header = [str(h).strip() if h is not None else "" for h in rows[0]] if rows else []
+                missing = [c for c in cols if c not in header]
+                if missing:
+                    raise ValueError(f"{p}: sheet '{sheet}' has no column {', '.join(missing)}")
+                index = [header.index(c) for c in cols]
                 name = p.rsplit("/", 1)[-1]
                 for r in rows[1:]:
-                    out.append([r[i] if i is not None and i < len(r) else None for i in index] + [name])
+                    out.append([r[i] if i < len(r) else None for i in index] + [name])
             yield pd.DataFrame(out, columns=[*cols, "file_name"])
 
     files = spark.read.format("binaryFile").option("pathGlobFilter", "*.xlsx").load(path)
+    files = files.where(~delivery_kind(F.col("path")).isin(*other_kinds))
     return files.select("path", "content").mapInPandas(decode, schema)
 
 
@@ -134,14 +143,14 @@ def serial_to_date(text_col) -> "F.Column":
 
 
 def read_blacklist_xlsx(spark: SparkSession, path: str) -> DataFrame:
-    raw = read_xlsx(spark, path, "blacklist", ["date", "passport"])
+    raw = read_xlsx(spark, path, "blacklist", ["date", "passport"], ["terminals"])
     return raw.select(serial_to_date(F.col("date")).alias("entry_dt"), F.col("passport").alias("passport_num"),
                       "file_name")
 
 
 def read_terminals_xlsx(spark: SparkSession, path: str) -> DataFrame:
     cols = ["terminal_id", "terminal_type", "terminal_city", "terminal_address"]
-    return read_xlsx(spark, path, "terminals", cols)
+    return read_xlsx(spark, path, "terminals", cols, ["passport_blacklist"])
 
 
 def discover(spark: SparkSession, folder: str) -> DataFrame:

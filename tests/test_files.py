@@ -7,6 +7,8 @@ import os
 import tempfile
 import zipfile
 
+import pytest
+from pyspark.errors import PythonException
 from pyspark.sql import functions as F
 
 from ledgerwatch.operators import facts
@@ -79,3 +81,15 @@ def test_xlsx_sheets_and_discovery(spark):
     found = {r["kind"]: r["delivery_date"] for r in files.discover(spark, folder).collect()}
     assert found == {"passport_blacklist": dt.date(2026, 3, 1), "terminals": dt.date(2026, 3, 1)}
     assert files.discover(spark, folder).filter(F.col("delivery_date").isNull()).count() == 0
+
+
+@pytest.mark.parametrize("sheet, header, told", [
+    ("Sheet1", ["date", "passport"], "no sheet 'blacklist'"),
+    ("blacklist", ["date", "number"], "no column passport"),
+])
+def test_workbook_without_its_sheet_or_header_is_an_error(spark, sheet, header, told):
+    folder = tempfile.mkdtemp(prefix="deliveries-")
+    # made-up passport number
+    _xlsx(os.path.join(folder, "passport_blacklist_02032026.xlsx"), sheet, [header, [46083, "1234 567890"]])
+    with pytest.raises(PythonException, match=f"passport_blacklist_02032026.xlsx: .*{told}"):
+        files.read_blacklist_xlsx(spark, folder).collect()
