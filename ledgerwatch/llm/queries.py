@@ -4,11 +4,25 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from ledgerwatch.llm import bpe, chat, decontamination, html_text, parity_join, quality_rules, substring_dedup, suffix_dedup, toxicity, warc
-from ledgerwatch.sources.session import new_store_path
+from ledgerwatch.llm import (
+    bpe,
+    chat,
+    clustering,
+    decontamination,
+    exact_dedup,
+    html_text,
+    lexical_search,
+    parity_join,
+    quality_rules,
+    substring_dedup,
+    suffix_dedup,
+    toxicity,
+    warc,
+)
+from ledgerwatch.sources.session import new_store_path, stored
 
 
 def table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -85,3 +99,25 @@ def chat_digest(conversations: DataFrame) -> DataFrame:
         "conv_id", F.size("turns").cast("long").alias("n_turns"), F.sha2(F.array_join(lines, ""), 256).alias("turns_sha256"),
         F.length("learned").cast("long").alias("loss_chars"), F.sha2("learned", 256).alias("loss_sha256"),
         F.length("formatted").cast("long").alias("formatted_chars"))
+
+
+def vector_clusters(spark: SparkSession, folder: str) -> DataFrame:
+    """All vectors in 16 clusters after three rounds, with the inertia of each cluster and of all."""
+    found, centroids = clustering.clustered(table(spark, folder, "embeddings"))
+    found = stored(found, "vector-clusters")
+    told = spark.createDataFrame([(k, ",".join(map(str, c))) for k, c in enumerate(centroids.tolist())], "cluster int, centroid string")
+    inertia = found.groupBy("cluster").agg(F.sum("distance").alias("cluster_inertia")).withColumn(
+        "inertia", F.sum("cluster_inertia").over(Window.partitionBy(F.lit(0))))  # one row for each cluster
+    about = inertia.join(told, "cluster").withColumn("centroid_sha256", F.sha2(F.col("centroid").cast("binary"), 256)).drop("centroid")
+    return found.join(F.broadcast(about), "cluster").select(
+        "vec_id", "cluster", "distance", "cluster_inertia", "inertia", "centroid_sha256")
+
+
+def benchmark_neighbours(spark: SparkSession, folder: str) -> DataFrame:
+    """The 50 documents that rank highest for the wording of each benchmark item."""
+    return lexical_search.ranked(lexical_search.indexed(table(spark, folder, "documents")), table(spark, folder, "benchmark"))
+
+
+def equal_texts(spark: SparkSession, folder: str) -> DataFrame:
+    """For every document, which one of all documents with the same text stays."""
+    return exact_dedup.copies(table(spark, folder, "documents"))
