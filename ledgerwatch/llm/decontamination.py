@@ -41,6 +41,11 @@ def contained_items(docs: DataFrame, benchmark: DataFrame, containment: float =
     rows give one pair.  Missing texts and items under five words contain and
     match nothing.  Case is ignored.  Other columns of either table are ignored.
     """
+    return keyed_items(docs, benchmark, containment).drop("doc", "mark").distinct()
+
+
+def keyed_items(docs: DataFrame, benchmark: DataFrame, containment: float) -> DataFrame:
+    """The pairs of `contained_items`, with the row keys doc and mark (see `with_keys`)."""
     keyed = with_keys(docs).withColumn("words", words(F.lower("text"), GAP))
     items = (benchmark.select("item_id", "text").distinct()
              .select(F.xxhash64("item_id", "text").alias("item"), "item_id", words(F.lower("text"), GAP).alias("words"))
@@ -53,12 +58,11 @@ def contained_items(docs: DataFrame, benchmark: DataFrame, containment: float =
     candidates = stored(grams.join(sketch, "gram").groupBy("doc", "mark").agg(F.collect_set("item").alias("items")),
                         "benchmark-candidates")
     checked = (keyed.join(candidates, ["doc", "mark"])
-               .select("doc_id", "items", shingles(F.col("words"), SHINGLE, spelled).alias("doc_shingles"))
-               .select("doc_id", "doc_shingles", F.explode("items").alias("item")).join(items, "item")
-               .select("doc_id", "item_id", F.size("item_shingles").alias("item_shingles"),
+               .select("doc", "mark", "doc_id", "items", shingles(F.col("words"), SHINGLE, spelled).alias("doc_shingles"))
+               .select("doc", "mark", "doc_id", "doc_shingles", F.explode("items").alias("item")).join(items, "item")
+               .select("doc", "mark", "doc_id", "item_id", F.size("item_shingles").alias("item_shingles"),
                        F.size(F.array_intersect("item_shingles", "doc_shingles")).alias("found_shingles")))
-    return (checked.withColumn("containment", F.col("found_shingles") / F.col("item_shingles"))
-            .where(F.col("containment") >= containment).distinct())
+    return checked.withColumn("containment", F.col("found_shingles") / F.col("item_shingles")).where(F.col("containment") >= containment)
 
 
 def spelled(*parts):
@@ -68,7 +72,8 @@ def spelled(*parts):
 def without_benchmark(docs: DataFrame, benchmark: DataFrame, containment: float = CONTAINMENT) -> DataFrame:
     """The documents, with all their columns, that contain no benchmark item.
 
-    Rows go by doc_id; a row without one stays.
+    Rows without a doc_id, and rows that share one, are judged each by its own text.
     """
-    found = contained_items(docs, benchmark, containment).select("doc_id").distinct()
-    return docs.join(stored(found, "contaminated"), "doc_id", "left_anti").select(docs.columns)
+    found = stored(keyed_items(docs, benchmark, containment).select("doc", "mark").distinct(), "contaminated")
+    rows = docs.select("doc_id", "text", F.struct("*").alias("row"))
+    return with_keys(rows, "row").join(found, ["doc", "mark"], "left_anti").select("row.*")

@@ -6,7 +6,9 @@ most, so the Hamming distance of their sketches, counted in segments, is a lower
 bound of their symmetric difference.  Sets of similar size that are similar enough
 differ in at most d shingles; with more than d segments, some segment must be equal.
 Joining on segments therefore finds every similar pair, and the sets themselves
-confirm it.
+confirm it.  There are some more segments than that, so similar sets share several; each
+set can then do without the segments that most other sets have too, which are those of
+passages that many texts quote.
 
 Equal sets are one set from the start.  Sets that share a segment are first compared
 with the smallest and the largest of them, which joins large groups of near copies
@@ -35,6 +37,8 @@ SHINGLE = 5
 PERCENT = 80
 #: Ratio of the largest to the smallest set in a size band.
 BAND = 1.5
+#: More bands than there are; a power of two.
+BANDS = np.uint64(64)
 #: Most document ids that are sent to every task to pick texts; beyond, texts are shuffled to them.
 MOST_SENT = 1_000_000
 #: Fewest words of 64 bits in the sketch of single bits; its first fold has just as many.
@@ -50,12 +54,13 @@ def shingle_set(text: bytes, size: int) -> np.ndarray:
     return np.unique(mix(RangeHash(words).every(size) + np.uint64(size)))
 
 
-def segments(band: int, percent: int) -> tuple[int, int]:
-    """Number of segments of a size band, and how many of them may be empty without losing a pair."""
+def segments(band: int, percent: int) -> tuple[int, int, int]:
+    """Number of segments of a size band, how many of them may be empty, and how many more a set may drop, without losing a pair."""
     largest = floor(BAND ** (band + 1))
     differing = floor(2 * largest * (100 - percent) / (100 + percent))
     spare = 0 if differing == 0 else 1 + differing // 24
-    return differing + 1 + spare, spare
+    dropped = differing // 5
+    return differing + 1 + spare + dropped, spare, dropped
 
 
 def band_of(n: int) -> int:
@@ -67,14 +72,15 @@ def segment_keys(shingles: np.ndarray, percent: int) -> np.ndarray:
     """Join keys of a set: its segments in its own size band and in those of larger sets it may be similar to.
 
     Empty segments are equal in many sets.  They are left out as long as there are
-    no more than the spare ones: any similar set then still shares a filled segment.
+    no more than the spare ones: any similar set then still shares filled segments.
+    The last bits of a key are the band.
     """
     if len(shingles) == 0:
         return shingles
     own, top = band_of(len(shingles)), band_of(len(shingles) * 100 // percent)
     keys = []
     for band in range(own, top + 1):
-        k, spare = segments(band, percent)
+        k, spare, _ = segments(band, percent)
         at = (shingles % np.uint64(k)).astype(np.int64)
         order = np.argsort(at, kind="stable")
         first = np.flatnonzero(np.diff(at[order], prepend=-1))
@@ -82,7 +88,7 @@ def segment_keys(shingles: np.ndarray, percent: int) -> np.ndarray:
         sketch[at[order][first]] = np.bitwise_xor.reduceat(mix(shingles[order]), first)
         filled = sketch != 0
         kept = np.flatnonzero(filled) if k - filled.sum() <= spare else np.arange(k)
-        keys.append(mix(sketch[kept] + mix(kept.astype(np.uint64) + np.uint64(band << 32))))
+        keys.append(mix(sketch[kept] + mix(kept.astype(np.uint64) + np.uint64(band << 32))) // BANDS * BANDS + np.uint64(band))
     return np.concatenate(keys)
 
 
@@ -145,6 +151,18 @@ def keyed_sets(docs: DataFrame, size: int, percent: int) -> DataFrame:
     return docs.select("text").mapInArrow(sketch, "key long, set_id long")
 
 
+def rarest(held: DataFrame, percent: int) -> DataFrame:
+    """The segments (key, set_id, holders) of each set without those that most sets hold, as many as it may drop.
+
+    All sets drop by the same order of keys, so the first key that two similar sets
+    share stays in both: they share more keys than either drops.
+    """
+    band = F.pmod("key", F.lit(int(BANDS)))
+    dropped = F.get(F.array(*(F.lit(segments(b, percent)[2]) for b in range(int(BANDS)))), band.cast("int"))
+    place = F.dense_rank().over(Window.partitionBy("set_id", band).orderBy(F.desc("holders"), "key"))
+    return held.withColumn("place", place).where(F.col("place") > dropped).select("key", "set_id")
+
+
 def spelled_sets(docs: DataFrame, wanted: DataFrame, size: int) -> DataFrame:
     """set_id and shingles of the sets in `wanted` (set_id, doc_id), from the texts of those documents."""
 
@@ -222,7 +240,10 @@ def row_classes(docs: DataFrame, size: int, percent: int) -> DataFrame:
         F.min(F.coalesce("doc_id", largest)).alias("doc_id"), *(F.any_value(c).alias(c) for c in ("n", "sketch", "bits"))),
         "distinct-sets")
     key = Window.partitionBy("key")
-    shared = stored(keyed_sets(keyed, size, percent)
+    held = stored(keyed_sets(keyed, size, percent)
+                  .select("key", "set_id", F.count("*").over(key).alias("holders"), (F.min("set_id").over(key) < F.max("set_id").over(key))
+                          .alias("shared")).where("shared").drop("shared"), "held-segments")
+    shared = stored(rarest(held, percent)
                     .select("key", "set_id", F.min("set_id").over(key).alias("low"), F.max("set_id").over(key).alias("high"))
                     .where("low < high"), "shared-segments")
     ends = (shared.select("set_id", F.explode(F.array("low", "high")).alias("end")).where("set_id <> end")

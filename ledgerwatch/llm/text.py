@@ -11,13 +11,18 @@ from pyspark.sql import functions as F
 SPACE = r"\x20\x09-\x0D"
 
 
+def mark(doc_id: str, text: str) -> Column:
+    """What tells rows with the same doc_id apart by their text."""
+    return F.when(F.col(doc_id).isNull(), F.xxhash64(text)).otherwise(F.hash(text).cast("long"))
+
+
 def with_keys(docs: DataFrame, *more: str) -> DataFrame:
     """doc_id, text and the columns `more`, with the keys that later joins go by.
 
     `doc` is the doc_id, or the largest long for a missing one; `mark` is a hash
-    of the text and tells rows of one doc_id apart.
+    of the text and tells rows of one doc_id apart; it has 64 bits for rows without one.
     """
-    return docs.select("doc_id", F.coalesce("doc_id", F.lit(2**63 - 1)).alias("doc"), F.hash("text").alias("mark"),
+    return docs.select("doc_id", F.coalesce("doc_id", F.lit(2**63 - 1)).alias("doc"), mark("doc_id", "text").alias("mark"),
                        F.coalesce("text", F.lit("")).alias("text"), *more)
 
 

@@ -153,7 +153,7 @@ def merged(start: np.ndarray, end: np.ndarray) -> list[tuple[int, int]]:
     return list(zip(start[first].tolist(), reach[last].tolist(), strict=True))
 
 
-BLOCK_SCHEMA = "anchor long, block long, doc long, mark int, start int, count int"
+BLOCK_SCHEMA = "anchor long, block long, doc long, mark long, start int, count int"
 
 
 def block_rows(keyed: DataFrame, values: Callable[[bytes], np.ndarray], length: int, gram: int) -> DataFrame:
@@ -213,4 +213,4 @@ def window_rows(with_blocks: DataFrame, values: Callable[[bytes], np.ndarray], l
                     names=["window", "doc", "mark", "start"])
 
     return with_blocks.select("doc", "mark", "text", "blocks").mapInArrow(
-        windows, "window long, doc long, mark int, start int")
+        windows, "window long, doc long, mark long, start int")

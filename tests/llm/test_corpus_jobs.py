@@ -7,6 +7,7 @@ import random
 from collections import Counter
 
 import pytest
+from pyspark.sql import functions as F
 
 from ledgerwatch.llm import bpe, chat, components, decontamination, html_text, parity_join, quality_rules, suffix_dedup, toxicity, warc
 from ledgerwatch.llm.text import with_keys
@@ -79,7 +80,7 @@ def test_benchmark_items_inside_documents(spark):
     docs = spark.createDataFrame(docs, DOCS)
     got = {(r.doc_id, r.item_id, r.containment) for r in decontamination.contained_items(docs, items).collect()}
     assert got == {(1, 10, 1.0), (None, 10, 1.0)}
-    assert {r.doc_id for r in decontamination.without_benchmark(docs, items).collect()} == {2, 3, 4, None}
+    assert {r.doc_id for r in decontamination.without_benchmark(docs, items).collect()} == {2, 3, 4}
 
 
 def test_quality_counts_and_verdicts(spark):
@@ -190,7 +191,7 @@ def test_toxic_wording_is_learned(spark):
         rows.append((i, " ".join(words), int(i % 4 == 0)))
     table = spark.createDataFrame(rows, "doc_id long, text string, toxic int")
     model = toxicity.trained_on(table.drop("toxic"), table.select("doc_id", "toxic"))
-    scored = toxicity.scored(table, model).where(toxicity.held_out(table.doc_id)).collect()
+    scored = toxicity.scored(table, model).where(toxicity.held_out(F.col("doc_id"))).collect()
     assert sum((r.score >= 0.5) == bool(r.toxic) for r in scored) >= 0.95 * len(scored)
     odd = spark.createDataFrame([(1, None), (2, "")], "doc_id long, text string")
     assert all(r.score < 0.5 for r in toxicity.scored(odd, model).collect())
