@@ -18,8 +18,7 @@ from ledgerwatch.sources.session import stored
 
 def without_toxic(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Documents with a toxicity score below one half."""
-    scores = toxicity.scored(docs, toxicity.trained_on(docs, table(spark, folder, "labels")))
-    return scores.where("score < 0.5").select(docs.columns)
+    return toxicity.without_toxic(docs, toxicity.trained_on(docs, table(spark, folder, "labels")))
 
 
 def without_near_copies(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
@@ -30,7 +29,7 @@ def without_near_copies(spark: SparkSession, docs: DataFrame, folder: str) -> Da
 def without_repeated_strings(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Documents without the byte strings that occur elsewhere, and their new lengths."""
     left = suffix_dedup.repeats_removed(docs)
-    return left.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType))
+    return left.withColumn("n_chars", F.length("text").cast("long")).select(docs.columns)
 
 
 def without_benchmark(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
