@@ -72,14 +72,18 @@ def dictionary(samples: list[bytes], size: int) -> bytes:
 
 def toxic_wording(toxic: list[str], ordinary: list[str]) -> list[bytes]:
     """The toxic texts without the character runs that ordinary texts have nearly as often."""
-    grams = lambda t: {t[k:k + size] for size in GRAMS for k in range(len(t) - size + 1)}
-    there, elsewhere = Counter(), Counter()
-    for texts, count in ((toxic, there), (ordinary, elsewhere)):
-        for text in texts:
-            count.update(grams(text))
+    grams = lambda t, size: {t[k:k + size] for k in range(len(t) - size + 1)}
     rate = len(toxic) / max(len(ordinary), 1)
     least = max(3, len(toxic) * COMMON)
-    telling = {g for g, n in there.items() if n >= least and n >= LIFT * rate * (elsewhere[g] + 1)}
+    telling = set()
+    for size in GRAMS:  # one size after the other, to hold few runs at once
+        there, elsewhere = Counter(), Counter()
+        for text in toxic:
+            there.update(grams(text, size))
+        there = {g: n for g, n in there.items() if n >= least}
+        for text in ordinary:
+            elsewhere.update(grams(text, size) & there.keys())
+        telling |= {g for g, n in there.items() if n >= LIFT * rate * (elsewhere[g] + 1)}
     found = []
     for text in toxic:
         keep = np.zeros(len(text), dtype=bool)
