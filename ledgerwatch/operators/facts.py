@@ -9,12 +9,13 @@ an anti-join of the day's batch against the stored keys.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
 from ..functions.columns import (
     amount_ok,
+    bound_text,
     delivery_date,
     parse_amount,
     parse_dotted_ts,
@@ -24,6 +25,11 @@ from ..functions.columns import (
 FACT_COLUMNS = (
     "trans_id", "trans_date", "card_num", "oper_type", "amt", "oper_result", "terminal", "load_date",
 )
+DELIVERED_COLUMNS = (
+    "transaction_id", "transaction_date", "amount", "card_num", "oper_type", "oper_result", "terminal", "file_name",
+)
+# 1234.5, 12 345,67: a dot for the comma, single blanks between groups of three digits.
+MARKED_AMOUNT = r"\A([0-9]+|[0-9]{1,3}( [0-9]{3})+)([,.][0-9]{1,2})?\z"
 _VALUES = ("trans_date", "card_num", "oper_type", "oper_result", "terminal")
 
 
@@ -49,31 +55,33 @@ def parse_amounts(tx: DataFrame) -> DataFrame:
     )
 
 
-def validated(tx: DataFrame) -> DataFrame:
-    """Every delivered row with its parsed values and the first failed test (or null).
+def first_failed() -> Column:
+    """The first test that a delivered row fails, null for a good one.
 
-    Tests in order: 'date' (not yyyy-MM-dd HH:mm:ss), 'amount' (not a
+    In order: 'date' (not yyyy-MM-dd HH:mm:ss), 'amount' (not a
     decimal-comma number), 'card' (null card), 'terminal' (null terminal).
     """
-    ts = parse_strict_ts(F.col("transaction_date"))
-    amt = parse_amount(F.col("amount"))
-    reason = (
-        F.when(ts.isNull(), F.lit("date"))
-        .when(amt.isNull(), F.lit("amount"))
+    return (
+        F.when(parse_strict_ts(F.col("transaction_date")).isNull(), F.lit("date"))
+        .when(parse_amount(F.col("amount")).isNull(), F.lit("amount"))
         .when(F.col("card_num").isNull(), F.lit("card"))
         .when(F.col("terminal").isNull(), F.lit("terminal"))
     )
+
+
+def validated(tx: DataFrame) -> DataFrame:
+    """Every delivered row with its parsed values and the first failed test (or null)."""
     return tx.select(
         F.col("transaction_id").alias("trans_id"),
-        ts.alias("trans_date"),
+        parse_strict_ts(F.col("transaction_date")).alias("trans_date"),
         F.rtrim(F.col("card_num")).alias("card_num"),
         "oper_type",
-        amt.alias("amt"),
+        parse_amount(F.col("amount")).alias("amt"),
         "oper_result",
         "terminal",
         "file_name",
         delivery_date(F.col("file_name")).alias("delivery_date"),
-        reason.alias("reason"),
+        first_failed().alias("reason"),
     )
 
 
@@ -86,6 +94,49 @@ def quarantine(tx: DataFrame) -> DataFrame:
     )
 
 
+def refused(tx: DataFrame) -> DataFrame:
+    """Rows refused by validation as they were delivered, each with its first failed test."""
+    return tx.select(*DELIVERED_COLUMNS, first_failed().alias("reason")).where(F.col("reason").isNotNull())
+
+
+def respelled(refused_rows: DataFrame) -> DataFrame:
+    """Refused rows with times and amounts of two further spellings written the usual way.
+
+    Times as dd.MM.yyyy HH:mm; amounts with single blanks as thousands marks, a dot
+    for the comma, or both.  Other text stays, so the usual tests still decide.
+    The delivered text is kept in `as_delivered`.
+    """
+    date, amount = F.col("transaction_date"), F.col("amount")
+    usual = F.translate(amount, ". ", ",")
+    return refused_rows.select(
+        "*", F.struct("transaction_date", "amount").alias("as_delivered")
+    ).withColumns({
+        "transaction_date": F.coalesce(bound_text(parse_dotted_ts(date)), date),
+        "amount": F.when(amount.rlike(MARKED_AMOUNT), usual).otherwise(amount),
+    })
+
+
+def still_refused(respelled_rows: DataFrame) -> DataFrame:
+    """Rows that fail a test in either spelling, as delivered, with that test."""
+    left = respelled_rows.withColumn("reason", first_failed()).where(F.col("reason").isNotNull())
+    return left.withColumns({c: F.col("as_delivered")[c] for c in ("transaction_date", "amount")}).drop("as_delivered")
+
+
+def rows_by_outcome(tx: DataFrame, inserted: DataFrame) -> DataFrame:
+    """Per file of one load: good rows, rejected rows, and good rows whose id was loaded before.
+
+    `inserted` holds the ids that this load brought in.
+    """
+    ids = validated(tx).groupBy("file_name", "trans_id", F.col("reason").isNull().alias("is_good")).count()
+    known = ids.join(inserted.select("trans_id", F.lit(True).alias("is_new")), "trans_id", "left")
+    total = lambda test: F.sum(F.when(test, F.col("count")).otherwise(0))
+    return known.groupBy("file_name").agg(
+        total(F.col("is_good")).alias("good"),
+        total(~F.col("is_good")).alias("rejected"),
+        total(F.col("is_good") & F.col("is_new").isNull()).alias("already_loaded"),
+    )
+
+
 def good_rows(tx: DataFrame) -> DataFrame:
     return validated(tx).filter(F.col("reason").isNull()).drop("reason")
 

@@ -375,3 +375,9 @@ def integrity_problems(hist: DataFrame, spec: HistorySpec) -> DataFrame:
     return flags.select(
         F.lit(spec.name).alias("table_name"), F.col(k).alias("key_value"), F.explode(problems).alias("problem"),
     )
+
+
+def fail_on_problems(problems: DataFrame) -> None:
+    """Stop the run if any version is broken."""
+    if problem := problems.first():
+        raise ValueError(f"history {problem['table_name']} is broken: {problem}")

@@ -190,15 +190,19 @@ def owner_rules(wh: Warehouse) -> DataFrame:
     return report_rows(_owned_ops(wh).withColumn("_kind", F.explode(kinds)), F.col("_kind"))
 
 
-def tx_at_terminals(wh: Warehouse) -> DataFrame:
-    """Each operation with the terminal version valid at its time ('N')."""
+def with_terminal(ops: DataFrame, wh: Warehouse, how: str = "inner") -> DataFrame:
+    """Operations with type and city of the terminal version valid at their time ('N')."""
     term = wh.terminals.filter(F.col("deleted_flg") == "N").select(
         F.col("terminal_id").alias("_t_id"), "terminal_type", "terminal_city",
         F.col("effective_from").alias("_t_from"), F.col("effective_to").alias("_t_to"),
     )
-    return wh.fact.join(
-        term, (F.col("terminal") == F.col("_t_id")) & _between(F.col("trans_date"), "_t_from", "_t_to")
-    ).drop("_t_id", "_t_from", "_t_to")
+    valid = (F.col("terminal") == F.col("_t_id")) & _between(F.col("trans_date"), "_t_from", "_t_to")
+    return ops.join(term, valid, how).drop("_t_id", "_t_from", "_t_to")
+
+
+def tx_at_terminals(wh: Warehouse) -> DataFrame:
+    """Each operation with the terminal version valid at its time ('N')."""
+    return with_terminal(wh.fact, wh)
 
 
 def _two_cities(ops: DataFrame, keys: list[str]) -> DataFrame:

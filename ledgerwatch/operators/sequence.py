@@ -25,6 +25,20 @@ from pyspark.sql.window import Window
 from ..functions.columns import epoch_seconds
 
 
+def in_buckets(df: DataFrame, ts: str, width_s: int) -> DataFrame:
+    """Each row in its own time bucket `_b` (`_own`) and, as context, in the next one.
+
+    One pass over the input; `_sec` is the time in seconds.
+    """
+    sec = epoch_seconds(F.col(ts))
+    return (
+        df.withColumn("_sec", sec).withColumn("_b0", F.floor(sec / width_s))
+        .withColumn("_b", F.explode(F.array(F.col("_b0"), F.col("_b0") + 1)))
+        .withColumn("_own", F.col("_b") == F.col("_b0"))
+        .drop("_b0")
+    )
+
+
 def recent_predecessors(df: DataFrame, keys: Sequence[str], ts: str, tie: str, horizon_s: int,
                         n: int, cols: Sequence[str], count_within: str | None = None) -> DataFrame:
     """Adds `_p1`..`_pn` (structs of `cols` of the 1st..nth predecessor).
@@ -34,14 +48,7 @@ def recent_predecessors(df: DataFrame, keys: Sequence[str], ts: str, tie: str, h
     (a boolean column), `_cnt` counts the rows in [ts - horizon, ts] for which
     it is true, ties at ts included.
     """
-    sec = epoch_seconds(F.col(ts))
-    base = df.withColumn("_sec", sec).withColumn("_b0", F.floor(sec / horizon_s))
-    # each row in its own bucket and, as context, in the next one (one pass over the input)
-    both = (
-        base.withColumn("_b", F.explode(F.array(F.col("_b0"), F.col("_b0") + 1)))
-        .withColumn("_own", F.col("_b") == F.col("_b0"))
-        .drop("_b0")
-    )
+    both = in_buckets(df, ts, horizon_s)
     part = [*keys, "_b"]
     w = Window.partitionBy(*part).orderBy(ts, tie)
     out = both

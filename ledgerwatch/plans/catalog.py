@@ -9,6 +9,7 @@ its result with the operators of this package.  Jobs that maintain state
 from __future__ import annotations
 
 import datetime as dt
+from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -19,16 +20,30 @@ from ..operators import analytics as A
 from ..operators import facts
 from ..operators import history as H
 from ..operators import rules as R
+from ..operators.cases import case_operations
+from ..operators.reconciliation import reconciled
+from ..operators.takeover import taken_over
 from ..operators.watermark import stamp, watermark_chain, watermark_history
-from ..sources.session import new_store_path
-from ..sources.tables import Inputs
-from .daily import BLACKLIST_SCHEMA, FACT_SCHEMA, DailyJob, Manifest, StopRequested, WarehouseStore, report_days
+from ..sources.session import new_store_path, stored
+from ..sources.tables import Inputs, read_table
+from .daily import (
+    BLACKLIST_SCHEMA,
+    FACT_SCHEMA,
+    DailyJob,
+    Manifest,
+    StopRequested,
+    WarehouseStore,
+    job_over_files,
+    report_days,
+)
 from .warehouse import build_warehouse, complete_days, delivered_files
 
 # The single-day jobs report this delivery day, and the point-in-time view is
 # taken at its noon.
 EXAMPLE_DAY = dt.date(2026, 3, 1)
 EXAMPLE_INSTANT = dt.datetime(2026, 3, 1, 12, 0, 0)
+# The delivery that comes late in `missing_file_recovery`.
+LATE_FILE = "transactions_28022026.txt"
 # Days treated as already processed by `pending_deliveries`.
 PROCESSED_DAYS = 3
 
@@ -211,7 +226,11 @@ def scd2_merge_timestamped(spark, folder):
 
 def scd2_merge_timestamped_observed(spark, folder):
     """Card history built pull by pull with the original job's merge rules."""
-    rows = H.card_rows(_inputs(spark, folder).cards)
+    return H.as_text(_observed_cards(spark, _inputs(spark, folder).cards), H.CARDS)
+
+
+def _observed_cards(spark, pulls):
+    rows = H.card_rows(pulls)
     chain = watermark_chain(rows)
     staged = H.stage_cdc(rows, H.CARDS, True, chain)
     hist = H.empty_history(spark, H.CARDS, rows)
@@ -221,7 +240,7 @@ def scd2_merge_timestamped_observed(spark, folder):
             hist, staged.filter(F.col("run_at") == at), rows.filter(F.col("pulled_at") == at), at, H.CARDS,
             observed=True,
         ).checkpoint()
-    return H.as_text(hist, H.CARDS)
+    return hist
 
 
 def history_rebuild_cards(spark, folder):
@@ -253,13 +272,15 @@ def history_as_of(spark, folder):
 
 
 def history_integrity(spark, folder):
+    """Broken versions of the four histories; any one fails the run."""
     wh = _final(spark, folder)
-    return (
+    problems = stored(
         H.integrity_problems(wh.terminals, H.TERMINALS)
         .unionByName(H.integrity_problems(wh.cards, H.CARDS))
         .unionByName(H.integrity_problems(wh.accounts, H.ACCOUNTS))
-        .unionByName(H.integrity_problems(wh.clients, H.CLIENTS))
-    )
+        .unionByName(H.integrity_problems(wh.clients, H.CLIENTS)), "integrity")
+    H.fail_on_problems(problems)
+    return problems
 
 
 def scd1_merge(spark, folder):
@@ -367,8 +388,7 @@ def report_backfill(spark, folder):
 def fraud_report(spark, folder):
     """Report of one day on the warehouse as loaded up to that day."""
     wh = build_warehouse(_inputs(spark, folder), as_of=EXAMPLE_DAY)
-    wh = wh.with_days(spark.createDataFrame([(EXAMPLE_DAY,)], "report_dt date")).materialized()
-    return R.fraud_report(wh)
+    return R.fraud_report(wh.for_day(EXAMPLE_DAY).materialized())
 
 
 def fraud_report_described(spark, folder):
@@ -424,6 +444,54 @@ def restart_after_stop(spark, folder):
     return store.report().select(*R.REPORT_COLUMNS)
 
 
+def daily_run_from_files(spark, folder):
+    """The daily job over the delivered text files and workbooks themselves."""
+    store = WarehouseStore(spark, new_store_path(spark, "daily-files"))
+    job = job_over_files(spark, read_table(spark, folder, "delivered_files"), _inputs(spark, folder), store)
+    job.run(job.days())
+    return store.report().select(*R.REPORT_COLUMNS)
+
+
+def missing_file_recovery(spark, folder):
+    """How the reports change when a day's transaction file turns up after all other days have run."""
+    inp = _inputs(spark, folder)
+    store = WarehouseStore(spark, new_store_path(spark, "late-file"))
+    job = DailyJob(spark, replace(inp, tx=inp.tx.where(~F.col("file_name").endswith(LATE_FILE))), store)
+    job.run(job.days())
+    before = store.report()
+    job = DailyJob(spark, inp, store)
+    job.run(job.days())
+    return A.set_difference(store.report(), before, "added", "dropped").withColumnRenamed("side", "change")
+
+
+def quarantine_replay(spark, folder):
+    """Operations loaded from the quarantine once two further spellings are accepted."""
+    job = DailyJob(spark, _inputs(spark, folder), WarehouseStore(spark, new_store_path(spark, "replay")))
+    job.backfill()
+    return job.replay_quarantine()
+
+
+def source_reconciliation(spark, folder):
+    """Keys on which the loaded histories and the latest source pulls disagree."""
+    wh, inp = _final(spark, folder), _inputs(spark, folder)
+    return (
+        reconciled(wh.cards, H.card_rows(inp.cards), H.CARDS)
+        .unionByName(reconciled(wh.accounts, H.account_rows(inp.accounts), H.ACCOUNTS))
+        .unionByName(reconciled(wh.clients, H.client_rows(inp.clients), H.CLIENTS))
+    )
+
+
+def fraud_case_operations(spark, folder):
+    """The operations that prove each different-city and amount-probing event."""
+    return case_operations(_stored(spark, folder))
+
+
+def legacy_card_history_takeover(spark, folder):
+    """The card history that the original job left behind, made gapless and brought in line with the source."""
+    pulls = _inputs(spark, folder).cards
+    return H.as_text(taken_over(_observed_cards(spark, pulls), H.card_rows(pulls), H.CARDS), H.CARDS)
+
+
 def report_restatement(spark, folder):
     daily = daily_run(spark, folder)
     backfill = report_backfill(spark, folder)
@@ -438,8 +506,7 @@ def report_append(spark, folder):
     days = report_days(inp)
     later = days[days.index(EXAMPLE_DAY) + 1] if EXAMPLE_DAY in days and days[-1] != EXAMPLE_DAY else EXAMPLE_DAY
     for d in (EXAMPLE_DAY, later, EXAMPLE_DAY):
-        wh = build_warehouse(inp, as_of=d).with_days(spark.createDataFrame([(d,)], "report_dt date"))
-        store.write_report(state, R.fraud_report(wh.materialized()), d)
+        store.write_report(state, R.fraud_report(build_warehouse(inp, as_of=d).for_day(d).materialized()), d)
     store.commit(state)
     return store.report().select(*R.REPORT_COLUMNS)
 

@@ -4,10 +4,11 @@ Store layout under one root folder (any Hadoop-compatible path):
 
     facts/transactions/run=<id>/trans_day=<date>/   appended per run
     facts/blacklist/run=<id>/
-    quarantine/run=<id>/                             refused delivery rows
+    quarantine/run=<id>/                             refused delivery rows, as delivered
+    deliveries/run=<id>/                             the files a run took, with their row counts
     hist/<name>/run=<id>/                            full history snapshot per run
-    report/run=<id>/                                 the report of one day
-    manifests/seq=<n>/                               one committed state per day
+    report/report_dt=<date>/run=<id>/                the report of one day
+    manifests/seq=<n>/                               committed states, one per day
 
 Nothing is read except through the latest manifest: facts are filtered to the
 runs it lists, histories come from the snapshot paths it names, watermarks
@@ -17,6 +18,10 @@ run stopped before that leaves files no manifest names, so they are ignored and
 the day is simply run again.  Rerunning a committed day inserts nothing: it
 computes that day's report on the state that day committed and names the new
 report, also an empty one, in a further revision of the latest manifest.
+
+A file counts as processed once a committed day names it.  When one turns up for
+a day that later days have already passed, `run` goes back to the state before
+that day, replays it and the later days, and commits all of them at once.
 """
 
 from __future__ import annotations
@@ -25,20 +30,24 @@ import datetime as dt
 import json
 import logging
 import uuid
-from collections.abc import Iterable
-from dataclasses import dataclass, field
+from collections.abc import Callable, Iterable
+from concurrent.futures import ThreadPoolExecutor
+from dataclasses import dataclass, field, replace
+from functools import partial, reduce
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ..functions.columns import WATERMARK_SEED, delivery_date, delivery_kind, moment
+from ..functions.columns import WATERMARK_SEED, delivery_date, moment
 from ..operators import facts
 from ..operators import history as H
 from ..operators.rules import fraud_report
-from ..operators.watermark import offered_watermark, stamp
+from ..operators.watermark import offered_watermark, stamp, watermark_chain
+from ..sources.deliveries import decoded
+from ..sources.session import stored
 from ..sources.tables import Inputs
-from .warehouse import KINDS, Warehouse
+from .warehouse import KINDS, Warehouse, build_warehouse, delivered_files, inputs_of_days
 
 log = logging.getLogger(__name__)
 
@@ -59,12 +68,24 @@ class Manifest:
     hist: dict[str, str] = field(default_factory=dict)
     fact_runs: list[str] = field(default_factory=list)
     blacklist_runs: list[str] = field(default_factory=list)
-    processed_files: list[str] = field(default_factory=list)
+    #: Per day, the table of the files that its load took, with their row counts.
+    deliveries: dict[str, str] = field(default_factory=dict)
+    #: Tables of refused delivery rows.
+    quarantine: list[str] = field(default_factory=list)
     processed_pulls: list[str] = field(default_factory=list)
     reports: dict[str, str] = field(default_factory=dict)
     #: The manifest that committed each day.
     day_states: dict[str, int] = field(default_factory=dict)
 
+    def changed(self, *changes: dict) -> "Manifest":
+        """A copy with further entries in its lists and maps."""
+        new = Manifest.from_json(self.to_json())
+        for change in changes:
+            for name, more in change.items():
+                old = getattr(new, name)
+                setattr(new, name, {**old, **more} if isinstance(old, dict) else [*old, *more])
+        return new
+
     def to_json(self) -> str:
         return json.dumps(self.__dict__, sort_keys=True)
 
@@ -97,12 +118,13 @@ class WarehouseStore:
         last = rows.orderBy(number("seq").desc(), number("revision").desc()).first()
         return Manifest.from_json(last["value"]) if last else Manifest()
 
-    def commit(self, m: Manifest) -> None:
+    def commit(self, *states: Manifest) -> None:
+        """Publish one or more states, in order, with a single file."""
         (
-            self.spark.createDataFrame([(m.to_json(),)], "value string")
+            self.spark.createDataFrame([(m.to_json(),) for m in states], "value string")
             .coalesce(1)
             .write.mode("append")  # an earlier commit may have stopped before it published its file
-            .text(self.path("manifests", f"seq={m.seq}"))
+            .text(self.path("manifests", f"seq={states[-1].seq}"))
         )
 
     # ------------------------------------------------------------ readers
@@ -134,15 +156,30 @@ class WarehouseStore:
             return H.empty_history(self.spark, spec, like)
         return self.spark.read.parquet(p)
 
-    def report(self) -> DataFrame:
+    def deliveries(self, m: Manifest) -> DataFrame:
+        """The processed files, with the good, rejected and already loaded rows of the transaction files."""
+        return self._tables(m.deliveries.values(), DELIVERIES_SCHEMA)
+
+    def quarantine(self, m: Manifest) -> DataFrame:
+        """Refused transaction rows as delivered, each with its first failed test."""
+        return self._tables(m.quarantine, QUARANTINE_SCHEMA)
+
+    def _tables(self, paths: Iterable[str], schema: str) -> DataFrame:
+        paths = sorted(set(paths))
+        return self.spark.read.schema(schema).parquet(*paths) if paths else self.spark.createDataFrame([], schema)
+
+    def report(self, m: Manifest | None = None) -> DataFrame:
         """The committed reports of all days."""
-        paths = sorted(self.manifest().reports.values())
-        return self.spark.read.schema(REPORT_SCHEMA).parquet(*paths) if paths else self.spark.createDataFrame([], REPORT_SCHEMA)
+        paths = sorted((m or self.manifest()).reports.values())
+        if not paths:
+            return self.spark.createDataFrame([], REPORT_SCHEMA)
+        rows = self.spark.read.schema(f"{REPORT_SCHEMA}, run string").option("basePath", self.path("report")).parquet(*paths)
+        return rows.drop("run")
 
     def write_report(self, m: Manifest, report: DataFrame, day: dt.date) -> None:
-        """Write the report of a day to a folder of its own and name it in the manifest."""
-        path = self.path("report", f"run={day:%Y%m%d}-{uuid.uuid4().hex[:8]}")
-        report.write.mode("errorifexists").parquet(path)
+        """Write the report of a day into its partition and name it in the manifest, in place of an earlier one."""
+        path = self.path("report", f"report_dt={day.isoformat()}", f"run={uuid.uuid4().hex[:8]}")
+        report.drop("report_dt").write.mode("errorifexists").parquet(path)
         m.reports = {**m.reports, day.isoformat(): path}
 
 
@@ -151,6 +188,11 @@ FACT_SCHEMA = (
     "amt decimal(18,2), oper_result string, terminal string, load_date date"
 )
 BLACKLIST_SCHEMA = "passport_num string, entry_dt date, load_date date"
+QUARANTINE_SCHEMA = (
+    "transaction_id string, transaction_date string, amount string, card_num string, oper_type string, "
+    "oper_result string, terminal string, file_name string, reason string"
+)
+DELIVERIES_SCHEMA = "file_name string, kind string, delivery_date date, good long, rejected long, already_loaded long"
 REPORT_SCHEMA = "event_dt timestamp_ntz, passport string, fio string, phone string, event_type string, report_dt date"
 
 
@@ -165,7 +207,8 @@ class DailyJob:
         self.steps = tuple(steps)
         self._rows = {s.name: H.SOURCE_ROWS[s.name](getattr(inputs, s.name)) for s in CDC}
         self._term_like = H.terminal_rows(inputs.terminals)
-        self._files: dict[dt.date, dict[str, list[str]]] | None = None
+        self._listing: DataFrame | None = None
+        self._kinds_by_day: dict[dt.date, set[str]] = {}
         self._pulls: dict[str, dict[dt.date, list[dt.datetime]]] = {}
 
     # ------------------------------------------------------------------ state
@@ -182,28 +225,29 @@ class DailyJob:
             days=days,
         )
 
-    def files_of(self, day: dt.date) -> dict[str, list[str]]:
-        """Delivered files of one day by kind.
-
-        The calendar of all delivered file names (one row per file, not per
-        delivered row) is listed once per job and kept on the driver.
-        """
-        if self._files is None:
-            names = (
-                self.inputs.tx.select("file_name")
-                .unionByName(self.inputs.terminals.select("file_name"))
-                .unionByName(self.inputs.blacklist.select("file_name"))
-                .distinct()
-                .select("file_name", delivery_date(F.col("file_name")).alias("d"), delivery_kind(F.col("file_name")).alias("kind"))
-                .collect()
-            )
-            self._files = {}
-            for r in names:
-                self._files.setdefault(r["d"], {}).setdefault(r["kind"], []).append(r["file_name"])
-        out: dict[str, list[str]] = {k: [] for k in KINDS}
-        for kind, files in self._files.get(day, {}).items():
-            out[kind] = sorted(files)
-        return out
+    def listing(self) -> DataFrame:
+        """Delivered files with their kind and delivery date, listed once per job (one row per file)."""
+        if self._listing is None:
+            files = delivered_files(self.inputs).where(F.col("kind").isin(*KINDS) & F.col("delivery_date").isNotNull())
+            self._listing = stored(files, "files")
+            for r in self._listing.select("delivery_date", "kind").distinct().collect():
+                self._kinds_by_day.setdefault(r["delivery_date"], set()).add(r["kind"])
+        return self._listing
+
+    def missing(self, day: dt.date) -> list[str]:
+        """The kinds of file that the steps of this job need and that the day lacks."""
+        self.listing()
+        return [k for k in self.kinds() if k not in self._kinds_by_day.get(day, ())]
+
+    def late_days(self, m: Manifest) -> list[dt.date]:
+        """Complete days with an unprocessed file though they, or later days, are committed."""
+        if not m.days or not self.kinds():
+            return []
+        new = self.listing().where(F.col("kind").isin(*self.kinds())).join(
+            self.store.deliveries(m).select("file_name"), "file_name", "left_anti")
+        passed = new.where(F.col("delivery_date") <= dt.date.fromisoformat(m.days[-1]))
+        days = [r[0] for r in passed.select("delivery_date").distinct().collect()]
+        return sorted(d for d in days if not self.missing(d))
 
     def pulls_of(self, name: str, day: dt.date) -> list[dt.datetime]:
         """Pull times of one source on one day (its distinct pull times, listed once per job)."""
@@ -221,8 +265,8 @@ class DailyJob:
 
     def days(self) -> list[dt.date]:
         """Days on which a file or pull that the steps take was delivered; those lacking one are skipped when run."""
-        self.files_of(dt.date.min)
-        found = {d for d, kinds in self._files.items() if d and set(kinds) & set(self.kinds())}
+        self.listing()
+        found = {d for d, kinds in self._kinds_by_day.items() if kinds & set(self.kinds())}
         if not self.kinds():
             for spec in CDC:
                 if spec.name in self.steps:
@@ -242,52 +286,148 @@ class DailyJob:
                 m.revision += 1
                 self.store.commit(m)
             return True
-        files = self.files_of(day)
-        missing = [k for k in self.kinds() if not files.get(k)]
-        if missing:
+        if missing := self.missing(day):
             log.warning("day %s skipped: no %s file", key, ", ".join(missing))
             return False
-        run_id = f"{day:%Y%m%d}-{uuid.uuid4().hex[:8]}"
-        new = Manifest(**json.loads(m.to_json()))
-        new.seq, new.revision = m.seq + 1, 0
+        self.store.commit(self._loaded(m, day, m.seq + 1, stop_after))
+        return True
+
+    def run(self, days: Iterable[dt.date]) -> None:
+        """Load the given days that are not committed yet, in order.
+
+        A file delivered for a day that is already behind the committed ones is
+        noticed: its day and all later ones are replayed first (see `recover`).
+        """
+        days = sorted(days)
+        late = [d for d in self.late_days(self.store.manifest()) if d in days]
+        if late:
+            self.recover(late)
+        done = self.store.manifest().days
+        for d in days:
+            if d.isoformat() not in done:
+                self.run_day(d)
+
+    def recover(self, late: list[dt.date]) -> None:
+        """Load late days in their place: facts, histories and reports as if all had come on time.
+
+        The state before the first late day is taken up again, that day and every
+        committed later one are loaded onto it, and all new states are committed
+        with one file, which also replaces the reports of those days.  A stop before
+        that changes nothing.  Rows mended in the quarantine since then are refused
+        again; `replay_quarantine` takes them back.
+        """
+        m, first = self.store.manifest(), min(late).isoformat()
+        log.warning("late deliveries for %s; replaying from %s", ", ".join(map(str, late)), first)
+        kept = [d for d in m.days if d < first]
+        state = self.store.manifest(m.day_states[kept[-1]]) if kept else Manifest()
+        state = replace(state, days=kept, reports={d: p for d, p in m.reports.items() if d < first},
+                        day_states={d: n for d, n in m.day_states.items() if d < first})
+        replayed = []
+        for day in sorted({*late, *(dt.date.fromisoformat(d) for d in m.days if d >= first)}):
+            state = self._loaded(state, day, m.seq + len(replayed) + 1)
+            replayed.append(state)
+        self.store.commit(*replayed)
+
+    def backfill(self) -> None:
+        """Load all complete days at once into an empty store: its state after the last one, without reports.
+
+        Each history is rebuilt from all pulls in one job, so the cost does not grow
+        with the number of days.  Earlier states aren't kept: a late file replays all days.
+        """
+        if self.store.manifest().days:
+            raise ValueError("the store already holds committed days")
+        days = [d for d in self.days() if not self.missing(d)]
+        inputs, run_id = inputs_of_days(self.inputs, days), f"backfill-{uuid.uuid4().hex[:8]}"
+        wh, keys = build_warehouse(inputs), [d.isoformat() for d in days]
+        hist = {s.name: self.store.path("hist", s.name, f"run={run_id}") for s in (*CDC, H.TERMINALS)}
+        refused, taken = self.store.path("quarantine", f"run={run_id}"), self.store.path("deliveries", f"run={run_id}")
+        files = self.listing().where(F.col("delivery_date").isin(*days))
+        counts = facts.delivery_quality_counts(inputs.tx).select(
+            "file_name", "good", "rejected", F.col("known").alias("already_loaded"))
+
+        def watermark(spec: H.HistorySpec) -> dict:
+            rows = H.SOURCE_ROWS[spec.name](getattr(inputs, spec.name))
+            chain = watermark_chain(rows).select("pulled_at", "wm_after").collect()  # one row per pull
+            return {"processed_pulls": [f"{spec.name}@{r['pulled_at'].isoformat()}" for r in chain],
+                    "watermarks": {spec.name: max(r["wm_after"] for r in chain).isoformat()} if chain else {}}
+
+        jobs: list[Callable[[], dict | None]] = [
+            *(partial(getattr(wh, name).write.parquet, path) for name, path in hist.items()),
+            *(partial(watermark, spec) for spec in CDC),
+            partial(self._write_fact, wh.fact, run_id),
+            partial(wh.blacklist.write.parquet, self.store.path("facts", "blacklist", f"run={run_id}")),
+            partial(facts.refused(inputs.tx).write.parquet, refused),
+            partial(files.join(counts, "file_name", "left").write.parquet, taken),
+        ]
+        new = Manifest(seq=1).changed(*_together(jobs), {
+            "days": keys, "hist": hist, "fact_runs": [run_id], "blacklist_runs": [run_id], "quarantine": [refused],
+            "deliveries": {k: taken for k in keys}, "day_states": {k: 1 for k in keys}})
+        self._check_histories(new)
+        self.store.commit(new)
+
+    def replay_quarantine(self) -> DataFrame:
+        """Load refused rows whose time or amount is only written differently; returns the inserted ones.
 
-        for spec in CDC:
-            if spec.name in self.steps:
-                self._load_cdc(new, spec, day, run_id)
+        Mended rows leave the quarantine, also those whose id the fact already holds.
+        The reports of the inserted operations' days are made anew on the new state.
+        Everything is one commit, so a second replay inserts nothing.
+        """
+        m, run_id = self.store.manifest(), f"replay-{uuid.uuid4().hex[:8]}"
+        refused = facts.respelled(self.store.quarantine(m))
+        checked = facts.validated(refused)
+        self._write_fact(facts.insert_new_transactions(
+            checked.where(F.col("reason").isNull()).drop("reason"), self.store.fact(m, FACT_SCHEMA)), run_id)
+        left = self.store.path("quarantine", f"run={run_id}")
+        facts.still_refused(refused).write.parquet(left)
+        new = m.changed({"fact_runs": [run_id]})
+        new.seq, new.revision, new.quarantine = m.seq + 1, 0, [left]
+        inserted = self.store.fact(replace(new, fact_runs=[run_id]), FACT_SCHEMA)
+        touched = {r[0].isoformat() for r in inserted.select(F.to_date("trans_date")).distinct().collect()}
+        touched &= set(m.days)
+        new.day_states |= {d: new.seq for d in touched}
+        _together([partial(self._report, new, dt.date.fromisoformat(d), new) for d in sorted(touched)])
+        self.store.commit(new)
+        return inserted
+
+    # ------------------------------------------------------------------ steps
+    def _loaded(self, m: Manifest, day: dt.date, seq: int, stop_after: str | None = None) -> Manifest:
+        """The state after one more day, written but not committed."""
+        key, run_id = day.isoformat(), f"{day:%Y%m%d}-{uuid.uuid4().hex[:8]}"
+        jobs = [partial(self._load_cdc, m, spec, day, run_id) for spec in CDC if spec.name in self.steps]
         if stop_after == "histories":
+            _together(jobs)
             raise StopRequested(f"stopped after the histories of {key}")
+        names: dict[str, list[str]] = {}
+        for r in self.listing().where(F.col("delivery_date") == day).collect():  # the files of one day
+            names.setdefault(r["kind"], []).append(r["file_name"])
         if "transactions" in self.steps:
-            self._load_transactions(new, files["transactions"], day, run_id)
+            jobs.append(partial(self._load_transactions, m, names["transactions"], run_id))
         if "blacklist" in self.steps:
-            self._load_blacklist(new, files["passport_blacklist"], run_id)
+            jobs.append(partial(self._load_blacklist, m, names["passport_blacklist"], run_id))
         if "terminals" in self.steps:
-            self._load_terminals(new, files["terminals"], day, run_id)
+            jobs.append(partial(self._load_terminals, m, names["terminals"], day, run_id))
+        # the loads are independent of each other: submit their jobs together
+        new = m.changed(*_together(jobs), {"day_states": {key: seq}})
+        if self.kinds():
+            new.deliveries[key] = self._note_files(new, day, run_id)
+        new.seq, new.revision, new.days = seq, 0, sorted([*m.days, key])
         if stop_after == "loads":
             raise StopRequested(f"stopped after the loads of {key}")
-        new.days = sorted([*m.days, key])
-        new.processed_files = sorted(set(m.processed_files) | {f for k in KINDS for f in files.get(k, [])})
-        new.day_states = {**m.day_states, key: new.seq}
         self._check_histories(new)
         if "report" in self.steps:
             self._report(new, day, new)
         if stop_after == "report":
             raise StopRequested(f"stopped after the report of {key}")
-        self.store.commit(new)
-        return True
-
-    def run(self, days: Iterable[dt.date]) -> None:
-        for d in sorted(days):
-            self.run_day(d)
+        return new
 
-    # ------------------------------------------------------------------ steps
-    def _load_cdc(self, m: Manifest, spec: H.HistorySpec, day: dt.date, run_id: str) -> None:
+    def _load_cdc(self, m: Manifest, spec: H.HistorySpec, day: dt.date, run_id: str) -> dict:
         rows = self._rows[spec.name]
-        hist = self.store.history(m, spec, rows)
+        hist, path, done = self.store.history(m, spec, rows), None, []
+        wm = dt.datetime.fromisoformat(m.watermarks.get(spec.name, WATERMARK_SEED.isoformat()))
         for pulled_at in self.pulls_of(spec.name, day):
-            pts = f"{spec.name}@{pulled_at.isoformat()}"
-            if pts in m.processed_pulls:
+            name = f"{spec.name}@{pulled_at.isoformat()}"
+            if name in m.processed_pulls:
                 continue
-            wm = dt.datetime.fromisoformat(m.watermarks.get(spec.name, WATERMARK_SEED.isoformat()))
             pull = rows.filter(F.col("pulled_at") == moment(pulled_at))
             staged_rows = pull.filter(stamp() >= moment(wm))
             staged = staged_rows.groupBy(spec.key).agg(
@@ -298,36 +438,50 @@ class DailyJob:
             merged = H.merge_step(hist, staged, pull.select(spec.key), moment(pulled_at), spec)
             path = self.store.path("hist", spec.name, f"run={run_id}-{pulled_at:%H%M%S}")
             merged.write.mode("errorifexists").parquet(path)
-            hist = self.spark.read.parquet(path)
-            m.hist[spec.name] = path
-            m.watermarks[spec.name] = max(wm, new_wm or wm).isoformat()
-            m.processed_pulls = sorted(set(m.processed_pulls) | {pts})
+            hist, wm = self.spark.read.parquet(path), max(wm, new_wm or wm)
+            done.append(name)
+        if path is None:
+            return {}
+        return {"hist": {spec.name: path}, "watermarks": {spec.name: wm.isoformat()}, "processed_pulls": done}
 
-    def _load_transactions(self, m: Manifest, names: list[str], day: dt.date, run_id: str) -> None:
+    def _load_transactions(self, m: Manifest, names: list[str], run_id: str) -> dict:
         rows = self.inputs.tx.filter(F.col("file_name").isin(*names))
-        v = facts.validated(rows)
-        v.filter(F.col("reason").isNotNull()).select(
-            F.col("trans_id").alias("transaction_id"), "file_name", "reason"
-        ).write.mode("errorifexists").parquet(self.store.path("quarantine", f"run={run_id}"))
-        fact = self.store.fact(m, FACT_SCHEMA)
-        new = facts.insert_new_transactions(v.filter(F.col("reason").isNull()).drop("reason"), fact)
-        # written as the anti-join leaves it: spread by operation id over the
-        # shuffle partitions, so a day holding most of the batch is not one task
+        refused = self.store.path("quarantine", f"run={run_id}")
+        facts.refused(rows).write.mode("errorifexists").parquet(refused)
+        self._write_fact(facts.insert_new_transactions(facts.good_rows(rows), self.store.fact(m, FACT_SCHEMA)), run_id)
+        return {"fact_runs": [run_id], "quarantine": [refused]}
+
+    def _write_fact(self, new: DataFrame, run_id: str) -> None:
+        """Append operations to the fact by day.
+
+        They are written as the anti-join leaves them: spread by operation id over the
+        shuffle partitions, so a day holding most of the batch is not one task.
+        """
         (
             new.withColumn("trans_day", F.to_date("trans_date"))
             .write.mode("errorifexists")
             .partitionBy("trans_day")
             .parquet(self.store.path("facts", "transactions", f"run={run_id}"))
         )
-        m.fact_runs = [*m.fact_runs, run_id]
 
-    def _load_blacklist(self, m: Manifest, names: list[str], run_id: str) -> None:
+    def _note_files(self, m: Manifest, day: dt.date, run_id: str) -> str:
+        """Write down the files of a day and what became of the rows of its transaction files."""
+        files = self.listing().where((F.col("delivery_date") == day) & F.col("kind").isin(*self.kinds()))
+        if "transactions" in self.steps:
+            inserted = self.store.fact(replace(m, fact_runs=[run_id]), FACT_SCHEMA).select("trans_id")
+            counts = facts.rows_by_outcome(self.inputs.tx.where(delivery_date(F.col("file_name")) == day), inserted)
+            files = files.join(counts, "file_name", "left")
+        path = self.store.path("deliveries", f"run={run_id}")
+        files.write.mode("errorifexists").parquet(path)
+        return path
+
+    def _load_blacklist(self, m: Manifest, names: list[str], run_id: str) -> dict:
         rows = self.inputs.blacklist.filter(F.col("file_name").isin(*names))
         new = facts.insert_new_passports(rows, self.store.blacklist(m, BLACKLIST_SCHEMA))
         new.write.mode("errorifexists").parquet(self.store.path("facts", "blacklist", f"run={run_id}"))
-        m.blacklist_runs = [*m.blacklist_runs, run_id]
+        return {"blacklist_runs": [run_id]}
 
-    def _load_terminals(self, m: Manifest, names: list[str], day: dt.date, run_id: str) -> None:
+    def _load_terminals(self, m: Manifest, names: list[str], day: dt.date, run_id: str) -> dict:
         rows = H.terminal_rows(self.inputs.terminals.filter(F.col("file_name").isin(*names)))
         hist = self.store.history(m, H.TERMINALS, self._term_like)
         at = moment(dt.datetime.combine(day, dt.time()))
@@ -335,21 +489,38 @@ class DailyJob:
         merged = H.merge_step(hist, staged, rows.select(H.TERMINALS.key), at, H.TERMINALS)
         path = self.store.path("hist", H.TERMINALS.name, f"run={run_id}")
         merged.write.mode("errorifexists").parquet(path)
-        m.hist[H.TERMINALS.name] = path
+        return {"hist": {H.TERMINALS.name: path}}
 
     def _check_histories(self, m: Manifest) -> None:
         """Stop the run before it commits if a history has overlapping, gapped or inverted versions."""
-        for spec in (*CDC, H.TERMINALS):
-            if spec.name in self.steps and spec.name in m.hist:
-                problem = H.integrity_problems(self.spark.read.parquet(m.hist[spec.name]), spec).first()
-                if problem:
-                    raise ValueError(f"history {spec.name} is broken: {problem}")
+        found = [H.integrity_problems(self.spark.read.parquet(m.hist[spec.name]), spec)
+                 for spec in (*CDC, H.TERMINALS) if spec.name in self.steps and spec.name in m.hist]
+        if found:
+            H.fail_on_problems(reduce(DataFrame.unionByName, found))
 
     def _report(self, state: Manifest, day: dt.date, into: Manifest) -> None:
-        """Report a day on a committed state and name the result in the manifest `into`."""
+        """Report a day on a state and name the result in the manifest `into`."""
         self.store.write_report(into, fraud_report(self.warehouse(state, day)), day)
 
 
+def _together(jobs: list[Callable[[], dict | None]]) -> list[dict]:
+    """Run independent jobs at the same time; what they add to the manifest, in their order."""
+    with ThreadPoolExecutor(max_workers=max(len(jobs), 1)) as pool:
+        return [r for r in pool.map(lambda job: job(), jobs) if r]
+
+
+def job_over_files(spark: SparkSession, files: DataFrame, pulls: Inputs, store: WarehouseStore) -> DailyJob:
+    """A daily job over delivered files kept as bytes (path, content), in place of the row tables of `pulls`.
+
+    Only days from the first one with an unprocessed file on are decoded, each file once.
+    """
+    day = delivery_date(F.col("path"))
+    new = files.select(F.col("path").alias("file_name")).join(
+        store.deliveries(store.manifest()).select("file_name"), "file_name", "left_anti")
+    first = new.agg(F.min(delivery_date(F.col("file_name")))).first()[0]
+    return DailyJob(spark, decoded(files.where(day >= first) if first else files.limit(0), pulls), store)
+
+
 def report_days(inputs: Inputs) -> list[dt.date]:
     """Delivery dates of the transaction files (a handful of values)."""
     rows = inputs.tx.select(delivery_date(F.col("file_name")).alias("d")).distinct().collect()

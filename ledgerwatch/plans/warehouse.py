@@ -8,13 +8,14 @@ and the four type-2 histories, each rebuilt from all runs at once.
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Callable
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass, replace
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ..functions.columns import delivery_date, delivery_kind
+from ..functions.columns import delivery_date, delivery_kind, moment
 from ..operators import facts
 from ..operators import history as H
 from ..sources.session import new_store_path
@@ -37,6 +38,22 @@ class Warehouse:
     def with_days(self, days: DataFrame) -> "Warehouse":
         return replace(self, days=days)
 
+    def for_day(self, day: dt.date) -> "Warehouse":
+        """What the report of one day reads: no rule looks back further than the day before."""
+        since, until = moment(dt.datetime.combine(day, dt.time())), moment(dt.datetime.combine(day, dt.time.max))
+        since = since - F.expr("INTERVAL 1 DAY")
+
+        def valid(hist: DataFrame) -> DataFrame:
+            return hist.where((F.col("effective_from") <= until) & (F.col("effective_to") >= since))
+
+        return replace(
+            self,
+            fact=self.fact.where(F.col("trans_date").between(since, until)),
+            terminals=valid(self.terminals), cards=valid(self.cards),
+            accounts=valid(self.accounts), clients=valid(self.clients),
+            days=self.fact.sparkSession.createDataFrame([(day,)], "report_dt date"),
+        )
+
     def materialized(self) -> "Warehouse":
         """The same warehouse with every table computed once and written as Parquet
         under the shared checkpoint folder, so that jobs reading a table several
@@ -55,7 +72,7 @@ class Warehouse:
 
 def delivered_files(inputs: Inputs) -> DataFrame:
     """Distinct delivered file names with their kind and delivery date."""
-    names = (
+    names = inputs.files or (
         inputs.tx.select("file_name")
         .unionByName(inputs.terminals.select("file_name"))
         .unionByName(inputs.blacklist.select("file_name"))
@@ -79,27 +96,37 @@ def complete_days(inputs: Inputs) -> DataFrame:
     )
 
 
-def inputs_as_of(inputs: Inputs, as_of: dt.date) -> Inputs:
-    """Inputs restricted to deliveries dated and pulls taken on or before `as_of`."""
-    d = F.lit(as_of)
+def _only(inputs: Inputs, wanted: Callable[[Column], Column]) -> Inputs:
+    """Inputs restricted to the deliveries and pulls of the wanted dates."""
 
     def by_file(df: DataFrame) -> DataFrame:
-        return df.filter(delivery_date(F.col("file_name")) <= d)
+        return df.filter(wanted(delivery_date(F.col("file_name"))))
 
     def by_pull(df: DataFrame) -> DataFrame:
-        return df.filter(F.to_date("pulled_at") <= d)
+        return df.filter(wanted(F.to_date("pulled_at")))
 
-    return Inputs(
+    return replace(
+        inputs,
         tx=by_file(inputs.tx),
         terminals=by_file(inputs.terminals),
         blacklist=by_file(inputs.blacklist),
         cards=by_pull(inputs.cards),
         accounts=by_pull(inputs.accounts),
         clients=by_pull(inputs.clients),
-        fraud_types=inputs.fraud_types,
+        files=inputs.files and by_file(inputs.files),
     )
 
 
+def inputs_as_of(inputs: Inputs, as_of: dt.date) -> Inputs:
+    """Inputs restricted to deliveries dated and pulls taken on or before `as_of`."""
+    return _only(inputs, lambda day: day <= F.lit(as_of))
+
+
+def inputs_of_days(inputs: Inputs, days: list[dt.date]) -> Inputs:
+    """Inputs restricted to the deliveries and pulls of some days."""
+    return _only(inputs, lambda day: day.isin(*days))
+
+
 def build_warehouse(inputs: Inputs, as_of: dt.date | None = None) -> Warehouse:
     src = inputs if as_of is None else inputs_as_of(inputs, as_of)
     return Warehouse(

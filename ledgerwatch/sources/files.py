@@ -3,9 +3,8 @@
 * Transaction files are `;`-separated text with a header and a decimal comma.
   They are read with a fixed all-text schema (nothing inferred) so that the
   validation of `operators.facts` sees exactly what was delivered.
-* Spark has no XLSX source.  A workbook is a zip of XML parts; `read_xlsx`
-  lists the workbooks with the `binaryFile` source and decodes one sheet per
-  workbook inside `mapInPandas`, so workbooks are parsed in parallel on the
+* Spark has no XLSX source.  A workbook is a zip of XML parts; `sheet_rows`
+  decodes one sheet per workbook inside `mapInPandas`, so workbooks are parsed in parallel on the
   executors and only rows come back.  Cells are returned as text (dates as
   ISO text); typing is done with Spark expressions afterwards.
 * `discover` lists delivered files (only their paths are read) with their
@@ -16,6 +15,7 @@ from __future__ import annotations
 
 import datetime as dt
 import io
+import itertools
 import posixpath
 import zipfile
 from collections.abc import Iterator, Sequence
@@ -34,6 +34,7 @@ _NS = {
     "r": "http://schemas.openxmlformats.org/officeDocument/2006/relationships",
     "rel": "http://schemas.openxmlformats.org/package/2006/relationships",
 }
+ROWS_PER_BATCH = 20_000
 # Day 0 of spreadsheet date serials (1900 system, leap-year quirk included).
 _SERIAL_EPOCH = dt.date(1899, 12, 30)
 
@@ -63,76 +64,86 @@ def _col_index(ref: str) -> int:
     return n - 1
 
 
-def _sheet_rows(content: bytes, sheet: str) -> list[list[str | None]]:
-    """Rows of one named sheet of a workbook, every cell as text (or None)."""
+def _sheet(content: bytes, sheet: str) -> Iterator[list[str | None]]:
+    """Rows of one named sheet of a workbook, every cell as text (or None), read one at a time."""
+    main = f"{{{_NS['m']}}}"
+
+    def texts(node: ET.Element) -> str:
+        return "".join(t.text or "" for t in node.iter(f"{main}t"))
+
     with zipfile.ZipFile(io.BytesIO(content)) as z:
-        wb = ET.fromstring(z.read("xl/workbook.xml"))
         rels = ET.fromstring(z.read("xl/_rels/workbook.xml.rels"))
         targets = {r.get("Id"): r.get("Target") for r in rels.findall("rel:Relationship", _NS)}
-        rid = None
-        for s in wb.findall("m:sheets/m:sheet", _NS):
-            if s.get("name") == sheet:
-                rid = s.get(f"{{{_NS['r']}}}id")
-        if rid is None:
+        sheets = {s.get("name"): s.get(f"{{{_NS['r']}}}id")
+                  for s in ET.fromstring(z.read("xl/workbook.xml")).findall("m:sheets/m:sheet", _NS)}
+        if sheet not in sheets:
             raise ValueError(f"no sheet '{sheet}'")
-        target = targets[rid].lstrip("/")
-        part = target if target.startswith("xl/") else posixpath.join("xl", target)
         shared: list[str] = []
         if "xl/sharedStrings.xml" in z.namelist():
-            sst = ET.fromstring(z.read("xl/sharedStrings.xml"))
-            for si in sst.findall("m:si", _NS):
-                shared.append("".join(t.text or "" for t in si.iter(f"{{{_NS['m']}}}t")))
-        root = ET.fromstring(z.read(part))
-    rows: list[list[str | None]] = []
-    for row in root.findall("m:sheetData/m:row", _NS):
-        cells: dict[int, str | None] = {}
-        for c in row.findall("m:c", _NS):
-            kind, ref = c.get("t"), c.get("r", "")
-            v = c.find("m:v", _NS)
-            if kind == "s" and v is not None:
-                val = shared[int(v.text)]
-            elif kind == "inlineStr":
-                val = "".join(t.text or "" for t in c.iter(f"{{{_NS['m']}}}t"))
-            else:
-                val = v.text if v is not None else None
-            cells[_col_index(ref) if ref else len(cells)] = val
-        if cells:
-            width = max(cells) + 1
-            rows.append([cells.get(i) for i in range(width)])
-    return rows
+            with z.open("xl/sharedStrings.xml") as part:
+                for _, node in ET.iterparse(part):
+                    if node.tag == f"{main}si":
+                        shared.append(texts(node))
+                        node.clear()
+        target = targets[sheets[sheet]].lstrip("/")
+        with z.open(target if target.startswith("xl/") else posixpath.join("xl", target)) as part:
+            for _, row in ET.iterparse(part):
+                if row.tag != f"{main}row":
+                    continue
+                cells: dict[int, str | None] = {}
+                for c in row.findall("m:c", _NS):
+                    kind, ref, v = c.get("t"), c.get("r", ""), c.find("m:v", _NS)
+                    if kind == "s" and v is not None:
+                        val = shared[int(v.text)]
+                    elif kind == "inlineStr":
+                        val = texts(c)
+                    else:
+                        val = v.text if v is not None else None
+                    cells[_col_index(ref) if ref else len(cells)] = val or None
+                row.clear()
+                if cells:
+                    yield [cells.get(i) for i in range(max(cells) + 1)]
+
+
+def _sheet_table(path: str, content: bytes, sheet: str, columns: Sequence[str]) -> Iterator[list[str | None]]:
+    """The named columns of a sheet, found by its first row, and the path of the workbook."""
+    try:
+        rows = _sheet(content, sheet)
+        header = [h and h.strip() for h in next(rows, [])]
+        if missing := [c for c in columns if c not in header]:
+            raise ValueError(f"sheet '{sheet}' has no column {', '.join(missing)}")
+        places = [header.index(c) for c in columns]
+        for row in rows:
+            yield [row[i] if i < len(row) else None for i in places] + [path]
+    except (ValueError, KeyError, zipfile.BadZipFile, ET.ParseError) as e:
+        raise ValueError(f"{path}: {e}") from e
+
+
+def sheet_rows(files: DataFrame, sheet: str, columns: Sequence[str]) -> DataFrame:
+    """One sheet of every workbook in `files` (path, content), as text rows with `file_name` (the path).
+
+    The header row names the columns.  A workbook without the sheet or without one of
+    the columns stops the read with an error that names the file; one that holds only
+    the header has no rows.  Empty cells are null."""
+    names = [*columns, "file_name"]
 
+    def decode(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for b in batches:
+            for path, content in zip(b["path"], b["content"]):
+                rows = _sheet_table(path, bytes(content), sheet, columns)
+                while some := list(itertools.islice(rows, ROWS_PER_BATCH)):
+                    yield pd.DataFrame(some, columns=names, dtype=object)
 
-def read_xlsx(spark: SparkSession, path: str, sheet: str, columns: Sequence[str], other_kinds: Sequence[str] = ()) -> DataFrame:
-    """One sheet of every workbook under `path`: the header row names the columns
-    (checked against `columns`), each later row becomes one text row with `file_name`.
+    return files.select("path", "content").mapInPandas(decode, ", ".join(f"`{c}` string" for c in names))
 
-    A workbook without the sheet or without one of the columns stops the read with an
-    error that names the file; one that holds only the header has no rows.  Workbooks
-    whose names give one of `other_kinds` are other deliveries and are not read."""
-    cols = list(columns)
-    schema = ", ".join(f"`{c}` string" for c in [*cols, "file_name"])
 
-    def decode(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for b in batches:
-            out = []
-            for p, content in zip(b["path"], b["content"]):
-                try:
-                    rows = _sheet_rows(bytes(content), sheet)
-                except ValueError as e:
-                    raise ValueError(f"{p}: {e}") from e
-                header = [str(h).strip() if h is not None else "" for h in rows[0]] if rows else []
-                missing = [c for c in cols if c not in header]
-                if missing:
-                    raise ValueError(f"{p}: sheet '{sheet}' has no column {', '.join(missing)}")
-                index = [header.index(c) for c in cols]
-                name = p.rsplit("/", 1)[-1]
-                for r in rows[1:]:
-                    out.append([r[i] if i < len(r) else None for i in index] + [name])
-            yield pd.DataFrame(out, columns=[*cols, "file_name"])
+def read_xlsx(spark: SparkSession, path: str, sheet: str, columns: Sequence[str], other_kinds: Sequence[str] = ()) -> DataFrame:
+    """One sheet of every workbook under `path` (see `sheet_rows`), with the bare file names.
 
+    Workbooks whose names give one of `other_kinds` are other deliveries and are not read."""
     files = spark.read.format("binaryFile").option("pathGlobFilter", "*.xlsx").load(path)
-    files = files.where(~delivery_kind(F.col("path")).isin(*other_kinds))
-    return files.select("path", "content").mapInPandas(decode, schema)
+    rows = sheet_rows(files.where(~delivery_kind(F.col("path")).isin(*other_kinds)), sheet, columns)
+    return rows.withColumn("file_name", _basename(F.col("file_name")))
 
 
 def serial_to_date(text_col) -> "F.Column":

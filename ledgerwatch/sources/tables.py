@@ -39,6 +39,8 @@ class Inputs:
     accounts: DataFrame
     clients: DataFrame
     fraud_types: DataFrame
+    #: Names of all delivered files (file_name), where some of them may hold no rows.
+    files: DataFrame | None = None
 
     @staticmethod
     def read(spark: SparkSession, folder: str) -> "Inputs":
