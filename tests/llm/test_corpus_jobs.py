@@ -166,6 +166,26 @@ def test_archives_read_back_with_filters(spark, tmp_path):
         warc.read(spark, str(tmp_path / "missing")).count()
 
 
+STORY = "<h1>Title of it</h1><p>" + "A long story told in many plain words. " * 6 + "</p>"
+
+
+@pytest.mark.parametrize("page", [
+    '<body class="single has-sidebar"><nav><a>Home</a></nav>{}<footer>Firm</footer></body>',
+    '<body><div data-id="menu">{}</div><footer>Firm</footer></body>',
+    '<body><form id="aspnetForm"><div class="menu"><a>Home</a></div><div>{}</div></form></body>',
+    '<body><aside>More of this<div>{}</div><footer>Firm</footer></body>',
+    '<body><article>{}</article><div class="thread"><p>I do not agree with a word of this story</p></div></body>',
+    '<body><article>{}</article><div class="zone-9"><p>I do not agree with a word of this story</p></div></body>',
+    '<body><div>{}</div><div class="comments"><article class="comment"><p>No, this is all wrong</p></article></div></body>',
+    '<body><div class="page with-sidebar"><div>{}</div><div class="sidebar">Read more here</div></div></body>',
+])
+def test_layout_around_an_article_does_not_hide_it(page):
+    # made-up page shapes; without labelled pages, so that only general weights decide
+    want = "Title of it\n\n" + ("A long story told in many plain words. " * 6).strip()
+    assert html_text.main_text(page.format(STORY), {}) == want
+    assert html_text.main_text(page.format(STORY.replace("h1>", "h2>")), {}) == want
+
+
 def test_main_text_of_made_up_pages(spark):
     page = """<html><head><title>T</title><script>var a = "<p>";</script></head><body><header><p>Site name here</p></header>
       <nav><ul><li><a href="/">Home</a></li></ul></nav><div class="{ad}">Buy this now, it is cheap and good for you</div>
