@@ -7,9 +7,10 @@ from dataclasses import replace
 import pytest
 from pyspark.sql import functions as F
 
+from ledgerwatch.operators import facts
 from ledgerwatch.operators import history as H
 from ledgerwatch.operators.rules import REPORT_COLUMNS, fraud_report
-from ledgerwatch.plans.daily import DailyJob, StopRequested, WarehouseStore, report_days
+from ledgerwatch.plans.daily import FACT_SCHEMA, DailyJob, StopRequested, WarehouseStore, report_days
 from ledgerwatch.plans.warehouse import build_warehouse
 from ledgerwatch.sources.session import new_store_path
 from ledgerwatch.sources.tables import Inputs
@@ -70,6 +71,59 @@ def test_restart_after_stop_equals_uninterrupted_run(spark, small, run):
     assert other.manifest().watermarks == store.manifest().watermarks
 
 
+def test_a_late_file_is_loaded_in_its_place(spark, run):
+    """The state after a recovery equals the one of a run on time."""
+    inputs, store, job, days = run
+    late = days[2].strftime("%d%m%Y")
+    other = WarehouseStore(spark, new_store_path(spark, "test-late"))
+    cut = replace(inputs, tx=inputs.tx.where(~F.col("file_name").contains(late)))
+    DailyJob(spark, cut, other).run(days)
+    before = other.manifest()
+    assert before.days == [d.isoformat() for d in days if d != days[2]]
+    assert other.deliveries(before).where(F.col("file_name").contains(late)).count() == 0
+
+    again = DailyJob(spark, inputs, other)
+    again.run(days)
+    after, want = other.manifest(), store.manifest()
+    assert _rows(other.report()) == _rows(store.report())
+    assert after.days == want.days and after.watermarks == want.watermarks
+    for spec in (H.CARDS, H.ACCOUNTS, H.CLIENTS, H.TERMINALS):
+        one, two = (spark.read.parquet(m.hist[spec.name]) for m in (after, want))
+        assert one.exceptAll(two).count() == 0 and two.exceptAll(one).count() == 0
+    one, two = other.fact(after, FACT_SCHEMA), store.fact(want, FACT_SCHEMA)
+    assert one.exceptAll(two).count() == 0 and two.exceptAll(one).count() == 0
+    assert other.deliveries(after).count() == 3 * len(days) and again.late_days(after) == []
+
+
+def test_files_are_noted_with_their_row_counts(run):
+    inputs, store, _, _ = run
+    want = {r["file_name"]: (r["good"], r["rejected"], r["known"]) for r in facts.delivery_quality_counts(inputs.tx).collect()}
+    noted = store.deliveries(store.manifest()).where("kind = 'transactions'").collect()
+    assert {r["file_name"]: (r["good"], r["rejected"], r["already_loaded"]) for r in noted} == want
+
+
+def test_backfilled_store_equals_the_daily_one_and_takes_mended_rows(spark, run):
+    inputs, store, _, days = run
+    other = WarehouseStore(spark, new_store_path(spark, "test-backfill"))
+    job = DailyJob(spark, inputs, other)
+    job.backfill()
+    m, want = other.manifest(), store.manifest()
+    assert m.days == want.days and m.watermarks == want.watermarks
+    assert sorted(m.processed_pulls) == sorted(want.processed_pulls) and job.late_days(m) == []
+    one, two = other.fact(m, FACT_SCHEMA), store.fact(want, FACT_SCHEMA)
+    assert one.exceptAll(two).count() == 0 and two.exceptAll(one).count() == 0
+    refused, known = other.quarantine(m), {r[0] for r in one.select("trans_id").collect()}
+    mendable = {r["transaction_id"] for r in refused.collect()
+                if r["card_num"] and r["terminal"] and r["amount"] and r["amount"].count(",") < 2 and r["amount"][0].isdigit() and r["transaction_date"]}
+    inserted = {r["trans_id"] for r in job.replay_quarantine().collect()}
+    after = other.manifest()
+    assert inserted and inserted == mendable - known
+    assert {r["transaction_id"] for r in other.quarantine(after).collect()}.isdisjoint(inserted)
+    assert other.fact(after, FACT_SCHEMA).count() == one.count() + len(inserted)
+    assert set(after.reports) <= {d.isoformat() for d in days} and after.reports
+    assert job.replay_quarantine().count() == 0
+
+
 def test_missing_file_skips_the_day(spark, small):
     inputs = Inputs.read(spark, small)
     days = report_days(inputs)

@@ -8,11 +8,13 @@ import tempfile
 import zipfile
 
 import pytest
-from pyspark.errors import PythonException
+from pyspark.errors import PythonException, SparkRuntimeException
 from pyspark.sql import functions as F
 
 from ledgerwatch.operators import facts
-from ledgerwatch.sources import files
+from ledgerwatch.plans.warehouse import complete_days
+from ledgerwatch.sources import deliveries, files
+from ledgerwatch.sources.tables import Inputs
 
 
 def _xlsx(path: str, sheet: str, rows: list[list[str]]) -> None:
@@ -93,3 +95,47 @@ def test_workbook_without_its_sheet_or_header_is_an_error(spark, sheet, header,
     _xlsx(os.path.join(folder, "passport_blacklist_02032026.xlsx"), sheet, [header, [46083, "1234 567890"]])
     with pytest.raises(PythonException, match=f"passport_blacklist_02032026.xlsx: .*{told}"):
         files.read_blacklist_xlsx(spark, folder).collect()
+
+
+HEADER = "transaction_id;transaction_date;amount;card_num;oper_type;oper_result;terminal"
+
+
+def test_rows_do_not_depend_on_how_a_delivery_is_split(spark):
+    # made-up rows: blanks kept, empty cells null, columns in another order, CRLF, no last line end
+    one = f"{HEADER}\r\n1;2026-03-01 10:00:00;1,5;49  ;PAYMENT;SUCCESS;P1\r\n2;x;;;pay;REJECT;\r\n"
+    swapped = "terminal;transaction_id;transaction_date;amount;card_num;oper_type;oper_result\nP1;3;d;7;48;DEPOSIT;SUCCESS"
+    rows = [("in/a/transactions_01032026.txt", one), ("in/b/transactions_01032026.txt", swapped),
+            ("in/c/transactions_01032026.txt", HEADER)]
+    table = spark.createDataFrame([(p, bytearray(t, "utf-8")) for p, t in rows], "path string, content binary")
+    got = sorted(tuple(r) for r in deliveries.transaction_rows(table).collect())
+    assert got == [
+        ("1", "2026-03-01 10:00:00", "1,5", "49  ", "PAYMENT", "SUCCESS", "P1", rows[0][0]),
+        ("2", "x", None, None, "pay", "REJECT", None, rows[0][0]),
+        ("3", "d", "7", "48", "DEPOSIT", "SUCCESS", "P1", rows[1][0]),
+    ]
+
+
+@pytest.mark.parametrize("text", ["", HEADER.replace("amount", "sum"), HEADER.replace("amount", "sum") + "\n1;2;3;4;5;6;7"])
+def test_text_file_without_a_header_column_is_an_error(spark, text):
+    table = spark.createDataFrame([("in/transactions_01032026.txt", bytearray(text, "utf-8"))], "path string, content binary")
+    with pytest.raises(SparkRuntimeException, match="in/transactions_01032026.txt: no column"):
+        deliveries.transaction_rows(table).collect()
+
+
+def test_all_files_of_a_drop_become_inputs(spark):
+    folder = tempfile.mkdtemp(prefix="deliveries-")
+    made = {"a/passport_blacklist_01032026.xlsx": ("blacklist", [["entry_dt", "passport_num"]]),
+            "b/passport_blacklist_01032026.xlsx": ("blacklist", [["passport_num", "entry_dt"], ["1234 567890", 46082]]),
+            "a/terminals_01032026.xlsx": ("terminals", [list(deliveries.TERMINAL_COLUMNS), [" A1", "ATM", "Town", None]])}
+    rows = [("a/transactions_01032026.txt", bytearray(HEADER, "utf-8"))]
+    for i, (path, (sheet, cells)) in enumerate(made.items()):
+        _xlsx(os.path.join(folder, f"{i}.xlsx"), sheet, cells)
+        with open(os.path.join(folder, f"{i}.xlsx"), "rb") as f:
+            rows.append((path, bytearray(f.read())))
+    none = spark.createDataFrame([], "pulled_at timestamp_ntz")
+    got = deliveries.decoded(spark.createDataFrame(rows, "path string, content binary"), Inputs(*[none] * 7))
+    assert [tuple(r) for r in got.blacklist.collect()] == [
+        (dt.date(2026, 3, 1), "1234 567890", "b/passport_blacklist_01032026.xlsx")]
+    assert [tuple(r) for r in got.terminals.collect()] == [(" A1", "ATM", "Town", None, "a/terminals_01032026.xlsx")]
+    # files with nothing but a header count as delivered
+    assert got.tx.count() == 0 and [r[0] for r in complete_days(got).collect()] == [dt.date(2026, 3, 1)]
