@@ -113,8 +113,10 @@ def test_backfilled_store_equals_the_daily_one_and_takes_mended_rows(spark, run)
     one, two = other.fact(m, FACT_SCHEMA), store.fact(want, FACT_SCHEMA)
     assert one.exceptAll(two).count() == 0 and two.exceptAll(one).count() == 0
     refused, known = other.quarantine(m), {r[0] for r in one.select("trans_id").collect()}
+    # of the amounts on these tables, only words, signs and double commas stay unreadable
+    readable = lambda amount: amount and amount[0].isdigit() and amount.count(",") < 2
     mendable = {r["transaction_id"] for r in refused.collect()
-                if r["card_num"] and r["terminal"] and r["amount"] and r["amount"].count(",") < 2 and r["amount"][0].isdigit() and r["transaction_date"]}
+                if r["card_num"] and r["terminal"] and r["transaction_date"] and readable(r["amount"])}
     inserted = {r["trans_id"] for r in job.replay_quarantine().collect()}
     after = other.manifest()
     assert inserted and inserted == mendable - known

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 from collections import defaultdict
+from dataclasses import replace
 
 import pytest
 from pyspark.sql import functions as F
@@ -58,16 +59,10 @@ def test_long_runs_are_cut_by_time_only(spark, wh):
     rows.append(("10", "c", "P1", start + dt.timedelta(minutes=25), "PAYMENT", 5, "SUCCESS"))
     ops = spark.createDataFrame(
         rows, "trans_id string, card_num string, terminal string, trans_date timestamp_ntz, oper_type string, amt int, oper_result string")
-    got = sorted((r["step"], r["trans_id"]) for r in probe_cases(_with_fact(wh, ops)).collect())
+    got = sorted((r["step"], r["trans_id"]) for r in probe_cases(replace(wh, fact=ops)).collect())
     assert got == [(n, f"{n + 1:02}") for n in range(1, 10)]  # 20 minutes back, the limit included
 
 
-def _with_fact(wh, fact):
-    from dataclasses import replace
-
-    return replace(wh, fact=fact)
-
-
 def test_cases_belong_to_the_reported_events(wh):
     cases = case_operations(wh).collect()
     events = defaultdict(list)
