@@ -331,6 +331,17 @@ def empty_history(spark, spec: HistorySpec, like: DataFrame) -> DataFrame:
     )
 
 
+def changed_since(before: DataFrame, after: DataFrame, spec: HistorySpec) -> DataFrame:
+    """Keys that two states of a history show differently, and the first instant at which they do (`since`).
+
+    The versions of a key follow one another without gaps, so their starts tell all.
+    """
+    version = [*spec.columns, "effective_from", "deleted_flg"]
+    both = before.select(*version, F.lit(-1).alias("_n")).unionByName(after.select(*version, F.lit(1).alias("_n")))
+    differ = both.groupBy(*version).agg(F.sum("_n").alias("_n")).where("_n <> 0")
+    return differ.groupBy(spec.key).agg(F.min("effective_from").alias("since"))
+
+
 # ---------------------------------------------------------------- views
 
 def as_text(hist: DataFrame, spec: HistorySpec) -> DataFrame:

@@ -10,6 +10,9 @@ and build fio null when any part is null.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -103,9 +106,11 @@ def card_owner_any_version(ops: DataFrame, wh: Warehouse, ts: str = "trans_date"
     )
 
 
-def report_rows(df: DataFrame, event_type: str | Column, ts: str = "trans_date") -> DataFrame:
+def report_rows(df: DataFrame, event_type: str | Column, ts: str = "trans_date", keep: Sequence[str] = ()) -> DataFrame:
+    """Report rows of events with their owner, without repeats; `keep` names further columns."""
     kind = F.lit(event_type) if isinstance(event_type, str) else event_type
     return df.select(
+        *keep,
         F.col(ts).alias("event_dt"),
         F.col("passport_num").alias("passport"),
         "fio",
@@ -183,11 +188,15 @@ def owner_rules(wh: Warehouse) -> DataFrame:
     Both rules look at the same enriched operations, so the report shuffles the
     fact to the owner timeline once and emits a row per rule that holds.
     """
+    return report_rows(_owner_events(wh), F.col("_kind"))
+
+
+def _owner_events(wh: Warehouse) -> DataFrame:
     kinds = F.filter(
         F.array(F.when(_passport_hit(), F.lit("1")), F.when(_contract_hit(), F.lit("2"))),
         lambda k: k.isNotNull(),
     )
-    return report_rows(_owned_ops(wh).withColumn("_kind", F.explode(kinds)), F.col("_kind"))
+    return _owned_ops(wh).withColumn("_kind", F.explode(kinds))
 
 
 def with_terminal(ops: DataFrame, wh: Warehouse, how: str = "inner") -> DataFrame:
@@ -216,9 +225,12 @@ def _two_cities(ops: DataFrame, keys: list[str]) -> DataFrame:
 
 def rule3_two_cities(wh: Warehouse) -> DataFrame:
     """Consecutive operations of a card in different cities within an hour ('3')."""
+    return report_rows(_two_cities_events(wh), "3")
+
+
+def _two_cities_events(wh: Warehouse) -> DataFrame:
     ops = tx_at_terminals(wh).select("trans_id", "trans_date", "card_num", "terminal_city")
-    ev = in_report_days(_two_cities(ops, ["card_num"]), wh)
-    return report_rows(card_owner(ev, wh), "3")
+    return card_owner(in_report_days(_two_cities(ops, ["card_num"]), wh), wh)
 
 
 def _probe_ops(wh: Warehouse) -> DataFrame:
@@ -229,6 +241,10 @@ def _probe_ops(wh: Warehouse) -> DataFrame:
 
 def rule4_amount_probe(wh: Warehouse) -> DataFrame:
     """Three falling rejected attempts then a lower success within 20 minutes ('4')."""
+    return report_rows(_probe_events(wh), "4")
+
+
+def _probe_events(wh: Warehouse) -> DataFrame:
     p = recent_predecessors(_probe_ops(wh), ["card_num"], "trans_date", "trans_id", PROBE_WINDOW, 3,
                             ["oper_result", "amt", "trans_date"])
     p1, p2, p3 = F.col("_p1"), F.col("_p2"), F.col("_p3")
@@ -238,8 +254,7 @@ def rule4_amount_probe(wh: Warehouse) -> DataFrame:
         & (p3["amt"] > p2["amt"]) & (p2["amt"] > p1["amt"]) & (p1["amt"] > F.col("amt"))
         & (p3["trans_date"] >= F.col("trans_date") - F.expr("INTERVAL 20 MINUTES"))
     )
-    ev = in_report_days(p.filter(F.coalesce(hit, F.lit(False))).drop("_p1", "_p2", "_p3"), wh)
-    return report_rows(card_owner(ev, wh), "4")
+    return card_owner(in_report_days(p.filter(F.coalesce(hit, F.lit(False))).drop("_p1", "_p2", "_p3"), wh), wh)
 
 
 def fraud_report(wh: Warehouse) -> DataFrame:
@@ -252,6 +267,19 @@ def fraud_report(wh: Warehouse) -> DataFrame:
     )
 
 
+def fraud_events(wh: Warehouse, kinds: Sequence[str] = ("1", "2", "3", "4"),
+                 keep: Sequence[str] = ("trans_id", "card_num", "client_id")) -> DataFrame:
+    """What the chosen rules report, with the operation, card and client behind each report row."""
+    parts = []
+    if {"1", "2"} & set(kinds):
+        parts.append(report_rows(_owner_events(wh).where(F.col("_kind").isin(*kinds)), F.col("_kind"), keep=keep))
+    if "3" in kinds:
+        parts.append(report_rows(_two_cities_events(wh), "3", keep=keep))
+    if "4" in kinds:
+        parts.append(report_rows(_probe_events(wh), "4", keep=keep))
+    return reduce(DataFrame.unionByName, parts)
+
+
 # -------------------------------------------------------------- observed rules
 
 def rule1_passport_observed(wh: Warehouse) -> DataFrame:

@@ -6,9 +6,28 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
-from ..functions.columns import minus_seconds, open_end, plus_seconds
-from .history import HistorySpec
-from .watermark import stamp
+from ..functions.columns import WATERMARK_SEED, minus_seconds, moment, open_end, plus_seconds
+from ..sources.session import stored
+from .history import HistorySpec, empty_history, merge_step, stage_cdc
+from .watermark import offered_watermark, stamp, staged_rows
+
+
+def observed_history(source: DataFrame, spec: HistorySpec, update_first: bool = True) -> DataFrame:
+    """The history that the original job built from the pulls of `source`, one after the other.
+
+    With `update_first` false it staged rows by their creation stamp and so missed
+    updates of old rows, which the watermark must then not take in either.
+    """
+    spark, wm = source.sparkSession, WATERMARK_SEED
+    hist = empty_history(spark, spec, source)
+    for (pulled_at,) in source.select("pulled_at").distinct().orderBy("pulled_at").collect():
+        pull = source.where(F.col("pulled_at") == moment(pulled_at))
+        mark = spark.range(1).select(moment(pulled_at).alias("pulled_at"), moment(wm).alias("wm_before"))
+        staged = stage_cdc(pull, spec, update_first, mark)
+        hist = stored(merge_step(hist, staged, pull, moment(pulled_at), spec, observed=True), f"{spec.name}-observed")
+        offered = staged_rows(pull, update_first, mark).agg(F.max(offered_watermark())).first()[0]
+        wm = max(wm, offered or wm)
+    return hist
 
 
 def gapless(hist: DataFrame, spec: HistorySpec) -> DataFrame:
@@ -28,6 +47,23 @@ def gapless(hist: DataFrame, spec: HistorySpec) -> DataFrame:
     )
 
 
+def _latest(source: DataFrame, spec: HistorySpec) -> tuple[DataFrame, DataFrame]:
+    """The time of the last pull (one row), and the values (`now`) of each key in it."""
+    last_pull = source.agg(F.max("pulled_at").alias("pulled_at"))
+    now = source.join(F.broadcast(last_pull), "pulled_at").groupBy(spec.key).agg(
+        F.max(F.struct(stamp().alias("stamp"), F.struct(*spec.tracked).alias("v")))["v"].alias("now"))
+    return last_pull, now
+
+
+def completed(hist: DataFrame, source: DataFrame, spec: HistorySpec) -> DataFrame:
+    """The history with a live version, from the last pull on, for each of its keys that has none."""
+    last_pull, now = _latest(source, spec)
+    new = now.join(hist, spec.key, "left_anti").crossJoin(F.broadcast(last_pull))  # one row
+    return hist.unionByName(new.select(
+        spec.key, "now.*", F.col("pulled_at").alias("effective_from"), open_end().alias("effective_to"),
+        F.lit("N").alias("deleted_flg")))
+
+
 def taken_over(hist: DataFrame, source: DataFrame, spec: HistorySpec) -> DataFrame:
     """A gapless history whose last versions agree with the latest pull (at P) of `source`.
 
@@ -36,9 +72,7 @@ def taken_over(hist: DataFrame, source: DataFrame, spec: HistorySpec) -> DataFra
     before ends one second earlier.
     """
     key, values = spec.key, F.struct(*spec.tracked)
-    last_pull = source.agg(F.max("pulled_at").alias("pulled_at"))
-    now = source.join(F.broadcast(last_pull), "pulled_at").groupBy(key).agg(
-        F.max(F.struct(stamp().alias("stamp"), values.alias("v")))["v"].alias("now"))
+    last_pull, now = _latest(source, spec)
     newest = Window.partitionBy(key).orderBy(F.desc("effective_to"))
     last = F.col("_nth") == 1
     live = F.col("deleted_flg") == "N"

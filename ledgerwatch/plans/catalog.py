@@ -19,10 +19,11 @@ from ..functions.columns import delivery_date, moment, open_end
 from ..operators import analytics as A
 from ..operators import facts
 from ..operators import history as H
+from ..operators import networks
 from ..operators import rules as R
 from ..operators.cases import case_operations
 from ..operators.reconciliation import reconciled
-from ..operators.takeover import taken_over
+from ..operators.takeover import observed_history, taken_over
 from ..operators.watermark import stamp, watermark_chain, watermark_history
 from ..sources.session import new_store_path, stored
 from ..sources.tables import Inputs, read_table
@@ -36,6 +37,7 @@ from .daily import (
     job_over_files,
     report_days,
 )
+from .restatement import restated_by
 from .warehouse import build_warehouse, complete_days, delivered_files
 
 # The single-day jobs report this delivery day, and the point-in-time view is
@@ -46,6 +48,8 @@ EXAMPLE_INSTANT = dt.datetime(2026, 3, 1, 12, 0, 0)
 LATE_FILE = "transactions_28022026.txt"
 # Days treated as already processed by `pending_deliveries`.
 PROCESSED_DAYS = 3
+# Days that the original job ran before `legacy_warehouse_cutover`.
+TAKEN_OVER_DAYS = 3
 
 
 def _inputs(spark: SparkSession, folder: str) -> Inputs:
@@ -230,17 +234,7 @@ def scd2_merge_timestamped_observed(spark, folder):
 
 
 def _observed_cards(spark, pulls):
-    rows = H.card_rows(pulls)
-    chain = watermark_chain(rows)
-    staged = H.stage_cdc(rows, H.CARDS, True, chain)
-    hist = H.empty_history(spark, H.CARDS, rows)
-    for (pulled_at,) in rows.select("pulled_at").distinct().orderBy("pulled_at").collect():
-        at = moment(pulled_at)
-        hist = H.merge_step(
-            hist, staged.filter(F.col("run_at") == at), rows.filter(F.col("pulled_at") == at), at, H.CARDS,
-            observed=True,
-        ).checkpoint()
-    return hist
+    return observed_history(H.card_rows(pulls), H.CARDS)
 
 
 def history_rebuild_cards(spark, folder):
@@ -486,12 +480,37 @@ def fraud_case_operations(spark, folder):
     return case_operations(_stored(spark, folder))
 
 
+def compromised_terminals(spark, folder):
+    """Terminals where card data may have been stolen: probed cards had been used there before."""
+    return networks.compromised_terminals(_stored(spark, folder))
+
+
+def linked_client_groups(spark, folder):
+    """Clients tied together by cards and accounts that passed between them, with their fraud events."""
+    return networks.linked_client_groups(_stored(spark, folder))
+
+
 def legacy_card_history_takeover(spark, folder):
     """The card history that the original job left behind, made gapless and brought in line with the source."""
     pulls = _inputs(spark, folder).cards
     return H.as_text(taken_over(_observed_cards(spark, pulls), H.card_rows(pulls), H.CARDS), H.CARDS)
 
 
+def legacy_warehouse_cutover(spark, folder):
+    """Reports of the days that this job runs after taking over the warehouse of the original one."""
+    job, store, days = _job(spark, folder, name="cutover")
+    job.take_over(days[:TAKEN_OVER_DAYS])
+    job.run(days[TAKEN_OVER_DAYS:])
+    return store.report().select(*R.REPORT_COLUMNS).distinct()
+
+
+def restatement_causes(spark, folder):
+    """The part of the warehouse that changed each restated alert."""
+    job, _, days = _job(spark, folder, name="causes")
+    job.run(days)
+    return restated_by(job)
+
+
 def report_restatement(spark, folder):
     daily = daily_run(spark, folder)
     backfill = report_backfill(spark, folder)

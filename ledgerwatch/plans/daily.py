@@ -43,6 +43,7 @@ from ..functions.columns import WATERMARK_SEED, delivery_date, moment
 from ..operators import facts
 from ..operators import history as H
 from ..operators.rules import fraud_report
+from ..operators.takeover import completed, observed_history, taken_over
 from ..operators.watermark import offered_watermark, stamp, watermark_chain
 from ..sources.deliveries import decoded
 from ..sources.session import stored
@@ -212,11 +213,13 @@ class DailyJob:
         self._pulls: dict[str, dict[dt.date, list[dt.datetime]]] = {}
 
     # ------------------------------------------------------------------ state
-    def warehouse(self, m: Manifest, day: dt.date) -> Warehouse:
-        days = self.spark.createDataFrame([(day,)], "report_dt date")
+    def warehouse(self, m: Manifest, day: dt.date | None = None) -> Warehouse:
+        """The committed tables, for the report of one day or of all."""
+        days = self.spark.createDataFrame(
+            [(d,) for d in ([day] if day else map(dt.date.fromisoformat, m.days))], "report_dt date")
         return Warehouse(
             # no rule looks back further than an hour
-            fact=self.store.fact(m, FACT_SCHEMA, day - dt.timedelta(days=1), day),
+            fact=self.store.fact(m, FACT_SCHEMA, day and day - dt.timedelta(days=1), day),
             blacklist=self.store.blacklist(m, BLACKLIST_SCHEMA),
             terminals=self.store.history(m, H.TERMINALS, self._term_like),
             cards=self.store.history(m, H.CARDS, self._rows["cards"]),
@@ -334,11 +337,29 @@ class DailyJob:
         Each history is rebuilt from all pulls in one job, so the cost does not grow
         with the number of days.  Earlier states aren't kept: a late file replays all days.
         """
+        self._load_at_once([d for d in self.days() if not self.missing(d)])
+
+    def take_over(self, days: list[dt.date]) -> None:
+        """Start an empty store from the warehouse that the original job left after the given days.
+
+        Operations, passports and terminals are loaded anew from the files.  The card,
+        account and client histories are those of the original job, made gapless and
+        brought in line with the last pull, which the next pull then continues.  All is
+        one commit, made only if the histories are sound.
+        """
+        inputs, histories = inputs_of_days(self.inputs, days), {}
+        for spec in CDC:
+            source = H.SOURCE_ROWS[spec.name](getattr(inputs, spec.name))
+            old = observed_history(source, spec, update_first=spec == H.CARDS)
+            histories[spec.name] = completed(taken_over(old, source, spec), source, spec)
+        self._load_at_once(days, histories)
+
+    def _load_at_once(self, days: list[dt.date], histories: dict[str, DataFrame] | None = None) -> None:
+        """Commit some days as one state; given histories stand in for rebuilt ones."""
         if self.store.manifest().days:
             raise ValueError("the store already holds committed days")
-        days = [d for d in self.days() if not self.missing(d)]
         inputs, run_id = inputs_of_days(self.inputs, days), f"backfill-{uuid.uuid4().hex[:8]}"
-        wh, keys = build_warehouse(inputs), [d.isoformat() for d in days]
+        wh, keys = replace(build_warehouse(inputs), **(histories or {})), [d.isoformat() for d in days]
         hist = {s.name: self.store.path("hist", s.name, f"run={run_id}") for s in (*CDC, H.TERMINALS)}
         refused, taken = self.store.path("quarantine", f"run={run_id}"), self.store.path("deliveries", f"run={run_id}")
         files = self.listing().where(F.col("delivery_date").isin(*days))
@@ -348,6 +369,11 @@ class DailyJob:
         def watermark(spec: H.HistorySpec) -> dict:
             rows = H.SOURCE_ROWS[spec.name](getattr(inputs, spec.name))
             chain = watermark_chain(rows).select("pulled_at", "wm_after").collect()  # one row per pull
+            if histories and chain:  # the last pull counts as staged whole
+                last = max(r["pulled_at"] for r in chain)
+                mark = rows.where(F.col("pulled_at") == moment(last)).agg(F.max(offered_watermark()).alias("wm_after")).first()
+                return {"processed_pulls": [f"{spec.name}@{r['pulled_at'].isoformat()}" for r in chain],
+                        "watermarks": {spec.name: mark["wm_after"].isoformat()}}
             return {"processed_pulls": [f"{spec.name}@{r['pulled_at'].isoformat()}" for r in chain],
                     "watermarks": {spec.name: max(r["wm_after"] for r in chain).isoformat()} if chain else {}}
 
