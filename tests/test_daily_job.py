@@ -9,9 +9,11 @@ from pyspark.sql import functions as F
 
 from ledgerwatch.operators import facts
 from ledgerwatch.operators import history as H
+from ledgerwatch.operators.reconciliation import reconciled
 from ledgerwatch.operators.rules import REPORT_COLUMNS, fraud_report
 from ledgerwatch.plans.daily import FACT_SCHEMA, DailyJob, StopRequested, WarehouseStore, report_days
-from ledgerwatch.plans.warehouse import build_warehouse
+from ledgerwatch.plans.restatement import PARTS, restated_by
+from ledgerwatch.plans.warehouse import build_warehouse, inputs_of_days
 from ledgerwatch.sources.session import new_store_path
 from ledgerwatch.sources.tables import Inputs
 
@@ -165,3 +167,33 @@ def test_each_load_needs_its_own_deliveries_only(spark, small):
     pulls = replace(gone, tx=inputs.tx.limit(0))
     job = DailyJob(spark, pulls, WarehouseStore(spark, new_store_path(spark, "test-pulls")), ("cards",))
     assert len(job.days()) == inputs.cards.select(F.to_date("pulled_at")).distinct().count()
+
+
+def test_causes_equal_reports_with_one_part_exchanged(run):
+    _, store, job, days = run
+    told, last, day = restated_by(job).collect(), store.manifest(), days[1]
+    then, final = job.warehouse(store.manifest(last.day_states[day.isoformat()]), day), job.warehouse(last, day)
+    rows = {(tuple(r)[:6], r["side"]) for r in told if r["report_dt"] == day}
+    explained = set()
+    for part in ("operations", "blacklist"):
+        table = PARTS[part]
+        report = set(_rows(fraud_report(replace(then, **{table: getattr(final, table)}))))
+        want = {(r, side) for r, side in rows if (r in report) == (side == "added")}
+        assert want == {(tuple(r)[:6], r["side"]) for r in told if r["report_dt"] == day and r["cause"] == part}
+        explained |= want
+    assert explained
+    assert {tuple(r)[:6] for r in told} == set(_rows(fraud_report(job.warehouse(last)))) ^ set(_rows(store.report()))
+
+
+def test_taken_over_warehouse_agrees_with_the_source_and_goes_on(spark, run):
+    inputs, _, _, days = run
+    other = WarehouseStore(spark, new_store_path(spark, "test-takeover"))
+    job = DailyJob(spark, inputs, other)
+    job.take_over(days[:3])
+    m, past = other.manifest(), inputs_of_days(inputs, days[:3])
+    assert m.days == [d.isoformat() for d in days[:3]] and not m.reports
+    for spec in (H.CARDS, H.ACCOUNTS, H.CLIENTS):
+        source = H.SOURCE_ROWS[spec.name](getattr(past, spec.name))
+        assert reconciled(other.history(m, spec, source), source, spec).count() == 0
+    job.run(days[3:4])
+    assert {r["report_dt"] for r in other.report().collect()} == {days[3]}
