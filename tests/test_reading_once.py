@@ -3,7 +3,14 @@
 from __future__ import annotations
 
 import datetime as dt
+from threading import Barrier
+
+from pyspark.sql import functions as F
+
 from ledgerwatch.operators import facts
+from ledgerwatch.operators.rules import REPORT_COLUMNS
+from ledgerwatch.plans import catalog
+from ledgerwatch.plans.daily import REPORT_SCHEMA
 from ledgerwatch.plans.warehouse import complete_days
 from ledgerwatch.sources.tables import Inputs
 
@@ -48,3 +55,18 @@ def test_outcomes_of_a_file_are_counted_by_id(spark):
     inserted = spark.createDataFrame([("1",)], "trans_id string")
     got = facts.rows_by_outcome(tx, facts.refused(tx), inserted).select("file_name", "good", "rejected", "already_loaded")
     assert [tuple(r) for r in got.collect()] == [(name, 3, 2, 1)]
+
+
+def test_restatement_runs_both_reports_at_the_same_time(spark, monkeypatch):
+    both = Barrier(2, timeout=60)
+
+    def report(phone: str):
+        def run(spark, folder):
+            both.wait()
+            return spark.createDataFrame([], REPORT_SCHEMA).unionByName(
+                spark.range(1).select(*(F.lit(phone if c == "phone" else None).alias(c) for c in REPORT_COLUMNS)))
+        return run
+
+    monkeypatch.setattr(catalog, "daily_run", report("1"))
+    monkeypatch.setattr(catalog, "report_backfill", report("2"))
+    assert {(r["phone"], r["side"]) for r in catalog.report_restatement(spark, "").collect()} == {("1", "dropped"), ("2", "added")}
