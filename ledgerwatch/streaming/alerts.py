@@ -98,7 +98,7 @@ class AlertStream:
         touched = stored(self._touched(before[1], wh, **new), "touched")
         recent = wh.fact.join(touched, "card_num").where(
             F.col("trans_date") >= F.col("since") - F.expr("INTERVAL 1 HOUR")).drop("since")  # no rule looks back further
-        found = fraud_events(replace(wh, fact=recent), self.kinds, ("card_num",))
+        found = fraud_events(replace(wh, fact=recent), self.kinds, ("card_num",)).distinct()
         both = found.withColumn("change", F.lit(1)).unionByName(self.standing(step).withColumn("change", F.lit(-1)))
         changes = both.join(touched, "card_num").where("event_dt >= since").groupBy(*ALERT_COLUMNS).agg(
             F.sum("change").cast("int").alias("change")).where("change <> 0")

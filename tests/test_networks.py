@@ -70,3 +70,8 @@ def test_long_chains_and_unknown_accounts_link_clients(spark):
                                     spark.createDataFrame(accounts, "account_num string, client string"))).collect()
     got = {r["node"][1:]: r["component"][1:] for r in found if r["node"][0] == "0"}
     assert got == {f"k{j:02}": "k00" for j in range(20)} | {"y1": "y1", "y2": "y1"}
+
+
+def test_events_of_a_busy_card_are_not_gathered_in_one_task(wh, capsys):
+    fraud_events(wh, keep=("trans_id", "card_num", "client_id")).explain()
+    assert "Aggregate" not in capsys.readouterr().out  # it would keep the rows of a card together, as the join left them
