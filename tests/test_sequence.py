@@ -57,3 +57,10 @@ def test_pairs_are_compared_without_interval_arithmetic(spark, capsys):
     pairs.explain()
     joins = [line for line in capsys.readouterr().out.splitlines() if "Join" in line]
     assert joins and not any("INTERVAL" in line for line in joins)
+
+
+def test_values_of_earlier_rows_are_not_shuffled_twice(spark, capsys):
+    rows = spark.range(3).select(F.lit("c").alias("card"), F.lit(START).cast("timestamp_ntz").alias("at"), F.col("id").alias("amt"))
+    recent_predecessors(rows, ["card"], "at", "amt", HOUR, 1, ["amt", "at"]).explain()
+    plan = capsys.readouterr().out
+    assert "struct(" not in plan[plan.index("Exchange"):]
