@@ -8,7 +8,7 @@ import random
 from pyspark.sql import functions as F
 
 from ledgerwatch.operators.analytics import band_join
-from ledgerwatch.operators.sequence import in_buckets, recent_predecessors
+from ledgerwatch.operators.sequence import in_buckets, previous_row, recent_predecessors
 from ledgerwatch.plans.daily import FACT_SCHEMA, DailyJob, WarehouseStore
 from ledgerwatch.sources.tables import Inputs
 
@@ -64,3 +64,14 @@ def test_values_of_earlier_rows_are_not_shuffled_twice(spark, capsys):
     recent_predecessors(rows, ["card"], "at", "amt", HOUR, 1, ["amt", "at"]).explain()
     plan = capsys.readouterr().out
     assert "struct(" not in plan[plan.index("Exchange"):]
+
+
+def test_previous_row_at_any_distance_shuffles_the_rows_once(spark, capsys):
+    rng = random.Random(7)
+    times = {card: sorted(rng.sample(range(0, 9 * 86400, 600), 12)) for card in ("a", "b")}  # some days hold no row
+    rows = [(card, START + dt.timedelta(seconds=s), f"{i:02}") for card, found in times.items() for i, s in enumerate(found)]
+    got = previous_row(spark.createDataFrame(rows, "card string, at timestamp_ntz, id string"), "card", "at", "id", ["id", "at"])
+    before = {(r["card"], r["id"]): (r["_prev"]["id"], r["_prev"]["at"]) for r in got.collect()}
+    assert before == {(card, name): rows[n - 1][:0:-1] if name != "00" else (None, None) for n, (card, _, name) in enumerate(rows)}
+    got.explain()
+    assert "ReusedExchange" in capsys.readouterr().out
