@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+from dataclasses import replace
 from decimal import Decimal
 
 import pytest
@@ -127,3 +128,10 @@ def test_band_join_and_candidates_include_ties(spark):
     assert len(pairs) == 4
     cands = A.probe_candidates(wh.fact).collect()
     assert [(r["anchor_id"], r["rejects"]) for r in cands] == [("0003", 3)]
+
+
+def test_observed_owner_versions_that_say_the_same_count_once(spark):
+    wh = _wh(spark, [(T(2026, 3, 1, 10, 0), "c1", "PAYMENT", "10", "SUCCESS", "A1")], valid_to=dt.date(2026, 1, 31), listed=["1111 222222"])
+    wh = replace(wh, accounts=wh.accounts.union(wh.accounts), clients=wh.clients.union(wh.clients))
+    assert R.card_owner_any_version(wh.fact, wh).count() == 1
+    assert _events(R.owner_rules_observed(wh)) == [(T(2026, 3, 1, 10, 0), kind, D) for kind in "12"]
