@@ -135,3 +135,11 @@ def test_observed_owner_versions_that_say_the_same_count_once(spark):
     wh = replace(wh, accounts=wh.accounts.union(wh.accounts), clients=wh.clients.union(wh.clients))
     assert R.card_owner_any_version(wh.fact, wh).count() == 1
     assert _events(R.owner_rules_observed(wh)) == [(T(2026, 3, 1, 10, 0), kind, D) for kind in "12"]
+
+
+def test_report_rows_are_made_distinct_once(spark, capsys):
+    wh = _wh(spark, [(T(2026, 3, 1, 10, 0), "c1", "PAYMENT", "10", "SUCCESS", "A1")] * 2, listed=["1111 222222"])
+    report = R.fraud_report(wh)
+    report.explain()
+    assert capsys.readouterr().out.count("HashAggregate(") == 2  # before the shuffle and after it
+    assert _events(report) == [(T(2026, 3, 1, 10, 0), "1", D)]
