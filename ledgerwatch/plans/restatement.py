@@ -3,7 +3,8 @@
 For each day and part, the day's report is judged again on the warehouse of that day with
 this one part in its final state.  All these warehouses lie side by side in one, their keys
 marked with the day and part, so that the rules run once.  Only operations near the
-restated alerts are taken up, with the versions that they can reach.
+restated alerts, on the cards of the clients they name, are taken up, with the versions
+that they can reach.
 """
 
 from __future__ import annotations
@@ -15,7 +16,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ..functions.columns import epoch_seconds
+from ..functions.columns import epoch_seconds, full_name
 from ..operators.analytics import set_difference
 from ..operators.rules import HOUR, REPORT_COLUMNS, fraud_events, fraud_report
 from ..sources.session import stored
@@ -44,7 +45,7 @@ def restated_by(job: DailyJob) -> DataFrame:
     final = job.warehouse(last)
     restated = stored(set_difference(fraud_report(final), store.report(), "added", "dropped"), "restated")
     states = {d: (job.warehouse(store.manifest(last.day_states[d.isoformat()]), d), job.warehouse(last, d)) for d in days}
-    again = _judged_again(states, restated.select("event_dt").distinct()).withColumn("side", F.lit(None).cast("string"))
+    again = _judged_again(states, cards_near(restated, final)).withColumn("side", F.lit(None).cast("string"))
     wanted = restated.select(*REPORT_COLUMNS, F.explode(F.array(*map(F.lit, PARTS))).alias("part"), "side")
     told = wanted.unionByName(again).groupBy(*REPORT_COLUMNS, "part").agg(
         F.max("side").alias("side"), F.bool_or(F.col("side").isNull()).alias("reported")).where("side is not null")
@@ -54,8 +55,28 @@ def restated_by(job: DailyJob) -> DataFrame:
         F.explode(F.when(F.size("causes") > 0, F.col("causes")).otherwise(F.array(F.lit("several")))).alias("cause"))
 
 
-def _judged_again(states: dict[dt.date, tuple[Warehouse, Warehouse]], times: DataFrame) -> DataFrame:
-    """Report rows at the given times, for each day with each part of its warehouse in the final state."""
+def cards_near(restated: DataFrame, final: Warehouse) -> DataFrame:
+    """Cards that restated rows can come from, with the hour (`_hour`) of the row and the one before.
+
+    Histories keep every version, so the final ones tell each owner that a card had in an earlier state.
+    """
+    told = restated.select("event_dt", F.col("passport").alias("_p"), F.col("fio").alias("_f"), F.col("phone").alias("_t")).distinct()
+    clients = final.clients.select("client_id", "passport_num", "phone", full_name(
+        F.col("last_name"), F.col("first_name"), F.col("patronymic")).alias("fio")).distinct()
+    named = clients.join(told, F.col("passport_num").eqNullSafe(F.col("_p")) & F.col("fio").eqNullSafe(F.col("_f"))
+                         & F.col("phone").eqNullSafe(F.col("_t"))).select(F.col("client_id").alias("client"), "event_dt").distinct()
+    accounts = final.accounts.select("account_num", "client").distinct().join(named, "client").select("account_num", "event_dt").distinct()
+    cards = final.cards.select("card_num", "account_num").distinct().join(accounts, "account_num")
+    hour = _hour("event_dt")
+    return stored(cards.select("card_num", F.explode(F.array(hour, hour - 1)).alias("_hour")).distinct(), "near")
+
+
+def _hour(column: str) -> Column:
+    return F.floor(epoch_seconds(F.col(column)) / HOUR)
+
+
+def _judged_again(states: dict[dt.date, tuple[Warehouse, Warehouse]], near: DataFrame) -> DataFrame:
+    """Report rows of the given cards and hours, for each day with each part of its warehouse in the final state."""
     marks = {(day, part): f"{n:0{MARK}}" for n, (day, part) in enumerate((d, p) for d in states for p in PARTS)}
 
     def side_by_side(table: str, only: Callable[[DataFrame], DataFrame]) -> DataFrame:
@@ -63,16 +84,12 @@ def _judged_again(states: dict[dt.date, tuple[Warehouse, Warehouse]], times: Dat
         for day, (then, final) in states.items():
             own = [F.lit(marks[day, p]) for p, t in PARTS.items() if t != table]
             changed = [F.lit(marks[day, p]) for p, t in PARTS.items() if t == table]
-            pieces += [only(getattr(then, table)).withColumn("_marks", F.array(*own)),
-                       only(getattr(final, table)).withColumn("_marks", F.array(*changed))]
-        rows = reduce(DataFrame.unionByName, pieces).withColumn("_mark", F.explode("_marks"))
+            pieces += [getattr(then, table).withColumn("_marks", F.array(*own)),
+                       getattr(final, table).withColumn("_marks", F.array(*changed))]
+        rows = only(reduce(DataFrame.unionByName, pieces)).withColumn("_mark", F.explode("_marks"))
         return stored(rows.withColumns({k: F.concat("_mark", k) for k in KEYS[table]}).drop("_mark", "_marks"), table)
 
-    hour = F.floor(epoch_seconds(F.col("trans_date")) / HOUR)
-    every = reduce(DataFrame.unionByName, [wh.fact for pair in states.values() for wh in pair])
-    hit = every.join(times, F.col("trans_date") == F.col("event_dt"), "left_semi").select("card_num", hour.alias("_hour"))
-    near = stored(hit.select("card_num", F.explode(F.array("_hour", F.col("_hour") - 1)).alias("_hour")).distinct(), "near")
-    fact = side_by_side("fact", lambda ops: ops.withColumn("_hour", hour).join(near, ["card_num", "_hour"], "left_semi").drop("_hour"))
+    fact = side_by_side("fact", lambda ops: ops.withColumn("_hour", _hour("trans_date")).join(near, ["card_num", "_hour"], "left_semi").drop("_hour"))
 
     def reached(rows: DataFrame, column: str, key: str) -> Callable[[DataFrame], DataFrame]:
         keys = stored(rows.select(unmarked(column).alias(key)).distinct(), "keys")

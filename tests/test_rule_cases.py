@@ -7,9 +7,12 @@ from dataclasses import replace
 from decimal import Decimal
 
 import pytest
+from pyspark.sql import functions as F
 
 from ledgerwatch.operators import analytics as A
 from ledgerwatch.operators import rules as R
+from ledgerwatch.plans.daily import REPORT_SCHEMA
+from ledgerwatch.plans.restatement import cards_near
 from ledgerwatch.plans.warehouse import Warehouse
 
 T = dt.datetime
@@ -143,3 +146,47 @@ def test_report_rows_are_made_distinct_once(spark, capsys):
     report.explain()
     assert capsys.readouterr().out.count("HashAggregate(") == 2  # before the shuffle and after it
     assert _events(report) == [(T(2026, 3, 1, 10, 0), "1", D)]
+
+
+def test_all_rules_share_one_sorted_run_of_operations(spark, capsys):
+    at = lambda minute: T(2026, 3, 1, 10, minute)
+    ops = [
+        (at(0), "c1", "PAYMENT", "40", "REJECT", "A1"),
+        (at(1), "c1", "DEPOSIT", "99", "SUCCESS", "A1"),   # not a probe: passed over
+        (at(2), "c1", "PAYMENT", "30", "REJECT", "X9"),    # unknown terminal: passed over by the other rule
+        (at(3), "c1", "WITHDRAW", "20", "REJECT", "A3"),   # a terminal without a city
+        (at(4), "c1", "PAYMENT", "10", "SUCCESS", "A2"),   # ends the probe; the place before is unknown
+        (at(5), "c1", "PAYMENT", "50", "REJECT", "X9"),
+        (at(6), "c1", "PAYMENT", "5", "SUCCESS", "A1"),    # other town than A2
+        (at(0), "c2", "PAYMENT", "40", "REJECT", "A1"),
+        (at(1), "c2", "PAYMENT", "30", "REJECT", "A1"),
+        (at(2), "c2", "PAYMENT", "20", "SUCCESS", "A1"),   # breaks the series
+        (at(3), "c2", "PAYMENT", "10", "SUCCESS", "A1"),
+    ]
+    wh = _wh(spark, ops)
+    nowhere = wh.terminals.where("terminal_id = 'A1'").withColumns({"terminal_id": F.lit("A3"), "terminal_city": F.lit(None).cast("string")})
+    wh = replace(wh, terminals=wh.terminals.union(nowhere))
+    report = R.fraud_report(wh)
+    assert _events(report) == [(at(4), "4", D), (at(6), "3", D)]
+    assert _events(report) == _events(R.rule3_two_cities(wh).union(R.rule4_amount_probe(wh)))
+    capsys.readouterr()
+    R.fraud_report(wh).explain()
+    assert capsys.readouterr().out.count("Window ") == 1
+
+
+def test_only_cards_of_the_clients_in_restated_rows_are_judged_again(spark):
+    wh = _wh(spark, [])
+    # made-up second client, whose card may be used at the same time
+    other = {"client_id": F.lit("k2"), "passport_num": F.lit(None).cast("string")}
+    wh = replace(
+        wh, clients=wh.clients.union(wh.clients.withColumns(other)),
+        accounts=wh.accounts.union(wh.accounts.withColumns({"account_num": F.lit("acc2"), "client": F.lit("k2")})),
+        cards=wh.cards.union(wh.cards.where("card_num = 'c1'").withColumns({"card_num": F.lit("c3"), "account_num": F.lit("acc2")})))
+
+    def near(passport):
+        row = (T(1970, 1, 1, 5, 30), passport, "Last First", "+70000000000", "1", D, "added")
+        restated = spark.createDataFrame([row], f"{REPORT_SCHEMA}, side string")
+        return sorted(map(tuple, cards_near(restated, wh).collect()))
+
+    assert near("1111 222222") == [("c1", 4), ("c1", 5), ("c2", 4), ("c2", 5)]
+    assert near(None) == [("c3", 4), ("c3", 5)]
